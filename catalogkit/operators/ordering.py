@@ -1,0 +1,42 @@
+"""Exact "first N rows by a key" without sending rows to one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def lowest_n(df: DataFrame, n: int, key: str, partitions: int | None = None) -> DataFrame:
+    """The `n` rows of `df` with the smallest `key`, nulls last; ties at the cut are arbitrary.
+
+    Rows are range-partitioned and sorted by the key.  Each partition's row
+    count gives its offset in the global order; a row is kept when its offset
+    plus its place within the partition is below `n`.  Only one count per
+    partition goes through a small join, so the cap works for any `n`.
+    """
+    if not isinstance(n, int) or isinstance(n, bool) or n < 1:
+        raise ValueError(f"the cap must be a positive integer: {n!r}")
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = F.asc_nulls_last(key)
+    indexed = (
+        df.repartitionByRange(parts, order)
+        .sortWithinPartitions(order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn(
+            "_local",
+            F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33),
+        )
+    )
+    sizes = indexed.groupBy("_part").agg(F.count("*").alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        (
+            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+        ).alias("_offset"),
+    ).fillna(0, subset=["_offset"])
+    # One row per partition: a bounded side, safe to broadcast.
+    kept = indexed.join(F.broadcast(offsets), "_part").where(
+        F.col("_offset") + F.col("_local") < F.lit(n)
+    )
+    return kept.drop("_part", "_local", "_offset")
