@@ -65,3 +65,16 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     materialised = df.checkpoint(eager=True)
     materialised.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_result(
+    spark: SparkSession, df: DataFrame, label: str, target: str | None = None
+) -> DataFrame:
+    """Write `df` as a Parquet table and return the table read back.
+
+    The table goes to `target`, overwriting it, or when no target is given to
+    a new folder under the shared work root.
+    """
+    path = target or fresh_folder(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
