@@ -78,3 +78,18 @@ def write_result(
     path = target or fresh_folder(spark, label)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> str:
+    """A path for Structured Streaming's file source that covers the table `name`.
+
+    The file source watches folders; a table stored as a single file is named
+    by a glob matching just that file.
+    """
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    return path + "*"
