@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalogkit.operators import search as S
 from catalogkit.operators.unnest import explode_categories, explode_reviews
-from catalogkit.sources.tables import read_table
+from catalogkit.sources.tables import read_table, write_result
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -39,12 +39,14 @@ def search_customer_job(
     return S.search_customer(_catalog(spark, root), customer_id)
 
 
-def explode_reviews_job(spark: SparkSession, root: str) -> DataFrame:
-    return explode_reviews(_catalog(spark, root))
+def explode_reviews_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the flat review table (to `target`, or a new work folder) and return it."""
+    return write_result(spark, explode_reviews(_catalog(spark, root)), "reviews", target)
 
 
-def explode_categories_job(spark: SparkSession, root: str) -> DataFrame:
-    return explode_categories(_catalog(spark, root))
+def explode_categories_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the flat category table (to `target`, or a new work folder) and return it."""
+    return write_result(spark, explode_categories(_catalog(spark, root)), "categories", target)
 
 
 # Reference SQL (DuckDB) for the jobs above with their default arguments.
