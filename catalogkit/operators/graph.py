@@ -14,7 +14,6 @@ execution's skew-join splitting rather than on broadcasting either side.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -221,8 +220,8 @@ def pagerank(
         )
     )
     ranks = _cut(state.withColumn("rank", F.lit(1.0 / n)))
+    dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         shares = (
             weighted.join(ranks.select(F.col("asin").alias("src"), "rank"), "src")
@@ -235,10 +234,14 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("prev"),
         )
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
-        ranks = _cut(new.select("asin", "outdeg", "rank"))
-        new.unpersist()
+        ranks = _cut(new)
+        # One pass over the materialised round: its largest relative change and its dangling mass.
+        change, dangling = ranks.agg(
+            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")),
+            F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))),
+        ).first()
+        dangling = dangling or 0.0
+        ranks = ranks.drop("prev")
         if change is not None and change <= tolerance:
             break
     return ranks.select("asin", "rank")

@@ -9,21 +9,23 @@ with the same rows: nothing is lost and nothing is counted twice.
 
 Tables under the pipeline folder:
 
-    events/      distinct-event candidates, partitioned by posting day and batch;
+    events/      distinct-event candidates, partitioned by posting month and batch;
                  a row is written when an event is first seen or an earlier
                  copy of it arrives.  Readers keep each event's earliest copy.
     quarantine/  invalid events with their first broken rule.
     ratings/     per-batch running-rating increments of newly valid events.
     reviews/     newly valid events as catalog review elements.
     daily/       per-batch (asin, day) increments of in-time events.
-    daily_final/ (asin, day) counts, written per day once no more events can
-                 count for it: when the stream's latest arrival passes the end
-                 of the day plus the allowance.
+    daily_final/ (asin, day) counts of every day no more events can count for:
+                 the stream's latest arrival has passed the end of the day plus
+                 the allowance.  Partitioned by month; a month is rewritten
+                 whole when one of its days becomes final.
     hourly/      per-batch (hour, asin) increments of in-time events.
     progress/    the latest received_at of each batch.
 
-The earlier-batch state each batch reads is joined on the posting day too, so
-that Spark prunes it to the days present in the batch.
+The earlier-batch state each batch reads is joined on the posting month too
+(copies of an event share posted_at), so that Spark prunes it to the months
+present in the batch.
 """
 
 from __future__ import annotations
@@ -100,19 +102,23 @@ def process_batch(
     outputs=OUTPUTS,
 ) -> None:
     """Fold one micro-batch of raw feed rows into the pipeline's tables."""
-    new = FD.earliest_copies(batch).withColumn("day", utc_date(F.col("posted_at")))
+    new = (
+        FD.earliest_copies(batch)
+        .withColumn("day", utc_date(F.col("posted_at")))
+        .withColumn("month", F.trunc("day", "month"))
+    )
     prior = _earlier(spark, folder, "events", batch_id)
     if prior is None:
         seen = new.withColumn("prior_at", F.lit(None).cast("timestamp"))
     else:
-        prior = prior.groupBy("event_id", "day").agg(F.min("received_at").alias("prior_at"))
-        seen = new.join(prior, ["event_id", "day"], "left")
+        prior = prior.groupBy("event_id", "month").agg(F.min("received_at").alias("prior_at"))
+        seen = new.join(prior, ["event_id", "month"], "left")
     work_root(spark)
     improved = seen.where(
         F.col("prior_at").isNull() | (F.col("received_at") < F.col("prior_at"))
     ).checkpoint(eager=True)
     event_cols = FD.FEED_COLUMNS
-    _write(improved.select(*event_cols, "day"), folder, "events", batch_id, "day")
+    _write(improved.select(*event_cols, "month"), folder, "events", batch_id, "month")
     _write(
         batch.agg(F.max("received_at").alias("latest")), folder, "progress", batch_id
     )
@@ -172,7 +178,7 @@ def emit_final_days(spark: SparkSession, folder: str, batch_id: int | None = Non
     """
     if _read(spark, folder, "daily") is None:
         return
-    totals = _daily_totals(spark, folder, batch_id)
+    totals = _daily_totals(spark, folder, batch_id).withColumn("month", F.trunc("day", "month"))
     if batch_id is not None:
         latest = (
             spark.read.parquet(_path(folder, "progress"))
@@ -188,21 +194,23 @@ def emit_final_days(spark: SparkSession, folder: str, batch_id: int | None = Non
         touched = (
             spark.read.parquet(_path(folder, "daily"))
             .where(F.col("batch") == F.lit(batch_id))
-            .select("day")
-            .distinct()
+            .select(F.trunc("day", "month").alias("month"))
         )
-        done = _path(folder, "daily_final")
-        if _exists(spark, done):
-            emitted = spark.read.parquet(done).select("day").distinct()
-            fresh_days = totals.select("day").distinct().join(emitted, "day", "left_anti")
-            days = fresh_days.unionByName(touched).distinct()
+        totals = totals.where(final)
+        emitted = _read(spark, folder, "daily_final")
+        if emitted is not None:
+            new_days = totals.select("day").distinct().join(
+                emitted.select("day").distinct(), "day", "left_anti"
+            )
+            months = new_days.select(F.trunc("day", "month").alias("month")).unionByName(touched)
         else:
-            days = totals.select("day").distinct()
-        totals = totals.where(final).join(days, "day", "left_semi")
+            months = totals.select("month")
+        totals = totals.join(months.distinct(), "month", "left_semi")
+    # Whole months are rewritten, each with every final day it holds.
     (
         totals.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
+        .partitionBy("month")
         .parquet(_path(folder, "daily_final"))
     )
 
