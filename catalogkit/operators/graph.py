@@ -192,7 +192,7 @@ def connected_components(products: DataFrame, max_rounds: int = 200) -> DataFram
 def pagerank(
     products: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     max_rounds: int = 500,
 ) -> DataFrame:
     """asin, rank: the stationary link-following rank, teleport uniform, dangling mass spread evenly.

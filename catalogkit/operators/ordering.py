@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogkit.sources.tables import work_root
+
 
 def lowest_n(df: DataFrame, n: int, key: str, partitions: int | None = None) -> DataFrame:
     """The `n` rows of `df` with the smallest `key`, nulls last; ties at the cut are arbitrary.
@@ -19,6 +21,10 @@ def lowest_n(df: DataFrame, n: int, key: str, partitions: int | None = None) ->
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.asc_nulls_last(key)
+    # Materialised once: the range bounds are sampled and partition ids can be
+    # coalesced differently each time a plan runs, so both uses below must see
+    # the same numbered rows.
+    work_root(spark)
     indexed = (
         df.repartitionByRange(parts, order)
         .sortWithinPartitions(order)
@@ -27,6 +33,7 @@ def lowest_n(df: DataFrame, n: int, key: str, partitions: int | None = None) ->
             "_local",
             F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33),
         )
+        .checkpoint(eager=True)
     )
     sizes = indexed.groupBy("_part").agg(F.count("*").alias("_size"))
     offsets = sizes.select(
