@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_reviewers_by_group(products: DataFrame, rsd: float = GROUP_RSD) -> DataFrame:
     """Per non-null product_group, the estimated number of distinct reviewers (0 if none)."""
-    ids = F.transform("reviews", lambda r: r["customer_id"])
+    ids = F.col("reviews.customer_id")
     return (
         products.where(F.col("product_group").isNotNull())
         .select("product_group", F.explode_outer(ids).alias("customer_id"))

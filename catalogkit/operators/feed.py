@@ -157,7 +157,7 @@ def unknown_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def new_customers(valid: DataFrame, catalog: DataFrame) -> DataFrame:
     """Customers with valid feed events and no review element in the catalog."""
     reviewed = catalog.select(
-        F.explode(F.transform("reviews", lambda r: r["customer_id"])).alias("customer_id")
+        F.explode(F.col("reviews.customer_id")).alias("customer_id")
     ).where(F.col("customer_id").isNotNull())
     posting = valid.select(
         trimmed_customer(F.col("customer_id")).alias("customer_id"), "asin", "posted_at"

@@ -71,10 +71,12 @@ def review_summary_audit(products: DataFrame) -> DataFrame:
 
 def rating_histogram(products: DataFrame) -> DataFrame:
     """Review lines per star rating for every product with reviews; `other` is null or out of range."""
+    ratings = F.col("reviews.rating")
+
     def count_rating(pred) -> Column:
-        return F.size(F.filter("reviews", lambda r: pred(r["rating"]))).cast("long")
+        return F.size(F.filter(ratings, lambda x: pred(x))).cast("long")
 
-    return products.where(F.size("reviews") > 0).select(
+    return products.where(F.size(ratings) > 0).select(
         "product_id",
         *[count_rating(lambda x, s=s: x == F.lit(s)).alias(f"r{s}") for s in range(1, 6)],
         count_rating(lambda x: x.isNull() | (x < 1) | (x > 5)).alias("other"),
@@ -102,7 +104,7 @@ def group_review_stats(products: DataFrame) -> DataFrame:
     )
     reviewers = (
         products.select(
-            "product_group", F.explode(F.transform("reviews", lambda r: r["customer_id"])).alias("c")
+            "product_group", F.explode(F.col("reviews.customer_id")).alias("c")
         )
         .where(F.col("c").isNotNull())
         .groupBy("product_group")

@@ -75,7 +75,8 @@ def search_customer(products: DataFrame, customer_id: str) -> DataFrame:
     """Every review element written by `customer_id` (exact match), one row each."""
     if customer_id is None:
         raise ValueError("customer id must not be null")
-    matching = F.filter("reviews", lambda r: r["customer_id"] == F.lit(customer_id))
-    return products.select("product_id", "title", F.inline(matching)).select(
-        "product_id", "customer_id", "title"
+    # Only the customer_id field of the review elements is read from storage.
+    matching = F.filter(F.col("reviews.customer_id"), lambda c: c == F.lit(customer_id))
+    return products.select(
+        "product_id", F.explode(matching).alias("customer_id"), "title"
     )
