@@ -16,6 +16,8 @@ from catalogkit.operators.feed import earliest_copies, trimmed_customer
 
 # HyperLogLog++ relative standard deviation: a 5% bound is five deviations away.
 GROUP_RSD = 0.01
+# Largest candidate list for heavy hitters that is broadcast rather than shuffled.
+MAX_BROADCAST_CANDIDATES = 100_000
 # Percentile accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -67,9 +69,11 @@ def approx_top_feed_products(
         return feed.sparkSession.createDataFrame([], "asin string, approx_events double")
     raw = feed.groupBy("asin").agg(F.count("*").alias("raw"))
     candidates = raw.where(F.col("raw") >= F.lit(candidate_share * total)).select("asin")
-    # Bounded above by the number of rows over candidate_share * total: a few hundred asins.
+    # At most rows / (candidate_share * total) asins qualify: a few hundred unless the
+    # feed is mostly copies.  The list is broadcast only when it is that small.
+    wanted = F.broadcast(candidates) if candidates.count() <= MAX_BROADCAST_CANDIDATES else candidates
     events = (
-        feed.join(F.broadcast(candidates), "asin", "left_semi")
+        feed.join(wanted, "asin", "left_semi")
         .select("asin", "event_id")
         .distinct()
         .groupBy("asin")
