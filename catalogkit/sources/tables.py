@@ -57,13 +57,14 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at `path` with `df`, which may have been read from it.
 
-    The new contents are first checkpointed to the shared work folder, which
-    cuts their lineage from the files about to be replaced; then the table is
-    rewritten and read back.
+    The new contents are first written as a Parquet table in the shared work
+    folder, which cuts their lineage from the files about to be replaced and
+    keeps a complete copy should the overwrite be interrupted; then the table
+    is rewritten from that copy and read back.
     """
-    work_root(spark)
-    materialised = df.checkpoint(eager=True)
-    materialised.write.mode("overwrite").parquet(path)
+    staged = fresh_folder(spark, "staged")
+    df.write.parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
