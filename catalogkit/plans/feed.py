@@ -34,51 +34,71 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "product_catalog")
 
 
-def feed_dedup_job(spark, root, folder=None, checkpoint=None) -> DataFrame:
+def feed_dedup_job(
+    spark: SparkSession, root: str, folder: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Distinct events: the feed's events table after streaming every file."""
     return S.read_events(spark, _run(spark, root, ("events",), folder, checkpoint))
 
 
-def feed_quarantine_job(spark, root, folder=None, checkpoint=None) -> DataFrame:
+def feed_quarantine_job(
+    spark: SparkSession, root: str, folder: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     return S.read_quarantine(spark, _run(spark, root, ("quarantine",), folder, checkpoint))
 
 
-def feed_daily_counts_job(spark, root, folder=None, checkpoint=None) -> DataFrame:
+def feed_daily_counts_job(
+    spark: SparkSession, root: str, folder: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Per (asin, day) counts; days still open when the input ends are emitted at the end."""
     folder = _run(spark, root, ("daily",), folder, checkpoint)
     S.emit_final_days(spark, folder)
     return S.read_daily_final(spark, folder)
 
 
-def feed_hourly_trending_job(spark, root, folder=None, checkpoint=None, n: int = 10) -> DataFrame:
+def feed_hourly_trending_job(
+    spark: SparkSession,
+    root: str,
+    folder: str | None = None,
+    checkpoint: str | None = None,
+    n: int = 10,
+) -> DataFrame:
     return FD.top_per_hour(S.read_hourly(spark, _run(spark, root, ("hourly",), folder, checkpoint)), n)
 
 
-def feed_running_ratings_job(spark, root, folder=None, checkpoint=None) -> DataFrame:
+def feed_running_ratings_job(
+    spark: SparkSession, root: str, folder: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     return S.read_ratings(spark, _run(spark, root, ("ratings",), folder, checkpoint))
 
 
-def feed_merge_into_catalog_job(spark, root, folder=None, checkpoint=None) -> DataFrame:
+def feed_merge_into_catalog_job(
+    spark: SparkSession, root: str, folder: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """The catalog with every valid streamed review appended to its product."""
     folder = _run(spark, root, ("reviews",), folder, checkpoint)
     return FD.merge_reviews(_catalog(spark, root), S.read_review_elements(spark, folder))
 
 
-def feed_late_arrivals_job(spark, root, folder=None, checkpoint=None) -> DataFrame:
+def feed_late_arrivals_job(
+    spark: SparkSession, root: str, folder: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     return FD.late_arrivals(S.read_events(spark, _run(spark, root, ("events",), folder, checkpoint)))
 
 
-def feed_customer_sessions_job(spark, root, folder=None, checkpoint=None) -> DataFrame:
+def feed_customer_sessions_job(
+    spark: SparkSession, root: str, folder: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     events = S.read_events(spark, _run(spark, root, ("events",), folder, checkpoint))
     return FD.customer_sessions(events)
 
 
-def feed_unknown_products_job(spark, root) -> DataFrame:
+def feed_unknown_products_job(spark: SparkSession, root: str) -> DataFrame:
     events = FD.earliest_copies(read_table(spark, root, "review_feed"))
     return FD.unknown_products(events, _catalog(spark, root))
 
 
-def feed_new_customers_job(spark, root) -> DataFrame:
+def feed_new_customers_job(spark: SparkSession, root: str) -> DataFrame:
     catalog = _catalog(spark, root)
     events = FD.earliest_copies(read_table(spark, root, "review_feed"))
     return FD.new_customers(FD.valid_events(events, catalog), catalog)
