@@ -153,11 +153,16 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge points from a leaf to a centre with no edge of its own."""
-    centres_with_parent = e.select(F.col("b").alias("a")).distinct().join(e, "a", "left_semi")
-    if not centres_with_parent.isEmpty():
-        return False
-    return e.groupBy("a").count().where(F.col("count") > 1).isEmpty()
+    """True when every edge points from a leaf to a centre with no edge of its own.
+
+    Both ways of failing are checked in one job: a centre that is itself a leaf,
+    or a leaf with two edges.
+    """
+    centres_with_parent = (
+        e.select(F.col("b").alias("a")).distinct().join(e, "a", "left_semi").select("a")
+    )
+    forked_leaves = e.groupBy("a").count().where(F.col("count") > 1).select("a")
+    return centres_with_parent.unionByName(forked_leaves).isEmpty()
 
 
 def connected_components(products: DataFrame, max_rounds: int = 200) -> DataFrame:
