@@ -165,26 +165,30 @@ def _is_star_forest(e: DataFrame) -> bool:
     return centres_with_parent.unionByName(forked_leaves).isEmpty()
 
 
-def connected_components(products: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """asin, component (smallest asin connected to it), size, links taken in both directions.
+def star_forest(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """(a, b): each node a that is not the smallest of its component, with the smallest, b.
 
+    `edges` holds (src, dst) of one sortable type, in either direction.
     Alternates large-star and small-star rounds (Kiveris et al., 2014) on edges
     stored as (a, b) with b < a, until the edges form stars around each
     component's smallest node.  Each round is a few joins and aggregations; no
     component is ever gathered in one place.
     """
-    e = graph_edges(products)
     e = _cut(
-        e.select(
-            F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")
-        ).distinct()
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+        .distinct()
     )
     for _ in range(max_rounds):
         if _is_star_forest(e):
-            break
+            return e
         e = _cut(_small_star(_large_star(e)))
-    else:
-        raise RuntimeError("connected components did not converge")
+    raise RuntimeError("connected components did not converge")
+
+
+def connected_components(products: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """asin, component (smallest asin connected to it), size, links taken in both directions."""
+    e = star_forest(graph_edges(products), max_rounds)
     labels = (
         products.select("asin")
         .join(e.select(F.col("a").alias("asin"), F.col("b").alias("component")), "asin", "left")
@@ -205,7 +209,7 @@ def pagerank(
     Power iteration: each round joins the ranks to the edges, sums the shares
     per target and adds the teleport and dangling terms, which are one scalar
     per round.  Rounds stop when no rank changes by more than `tolerance`
-    relative to itself.
+    relative to itself; it is an error if that takes more than `max_rounds`.
     """
     spark = products.sparkSession
     nodes = products.select("asin")
@@ -248,8 +252,8 @@ def pagerank(
         dangling = dangling or 0.0
         ranks = ranks.drop("prev")
         if change is not None and change <= tolerance:
-            break
-    return ranks.select("asin", "rank")
+            return ranks.select("asin", "rank")
+    raise RuntimeError("page rank did not converge")
 
 
 def hop_distances(products: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:
