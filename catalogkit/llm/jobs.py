@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogkit.llm import (
+    byte_pairs,
     fingerprints,
     licences,
     packing,
@@ -48,6 +49,14 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_quality(documents(spark, root), read_table(spark, root, "labels"))
 
 
+def byte_pairs_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document encoded to byte-pair tokens and decoded again, as counts and digests."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = byte_pairs.read_ranks(file)
+    return byte_pairs.encode_and_decode(documents(spark, root), ranks)
+
+
 def packing_job(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Where the tokens of each document lie in packed training sequences."""
     return packing.pack_documents(documents(spark, root), tokenizer_definition(tokenizers))

@@ -121,7 +121,10 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
                 rows.append((_node(shingles), len(shingles), matches, prefix.view(np.int64)))
             else:
                 rows.append((None, 0, 0, None))
-        return pd.DataFrame(rows, columns=["node", "n_shingles", "matches", "prefix"]).astype({"node": "Int64"})
+        node, count, matches, prefix = zip(*rows, strict=True)
+        return pd.DataFrame({  # a plain column of numbers and None would turn to floats
+            "node": pd.array(node, "Int64"), "n_shingles": count, "matches": matches, "prefix": prefix,
+        })
 
     table = stored(
         docs.select("doc_id", described(_lowered_hashes()).alias("_d")).select("doc_id", "_d.*"), "shingle-prefixes"
