@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogkit.llm.grams import run_hashes, word_hashes
@@ -78,6 +78,17 @@ def adaptive_prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> t
     return matches, shingles[order[: may_differ + matches]]
 
 
+def _can_reach(n: str, alone: Column, other_n: str, other_alone: Column, percent: int) -> Column:
+    """Whether two sets can be similar enough, given how many shingles of each the other lacks."""
+    most_shared = F.least(F.col(n) - alone, F.col(other_n) - other_alone)
+    least_union = F.greatest(F.col(n) + other_alone, F.col(other_n) + alone)
+    return 100 * most_shared >= percent * least_union
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+
+
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (src, dst) of `pairs` whose whole sets are similar enough."""
 
@@ -131,18 +142,28 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
     )
     nodes = table.where("node is not null").groupBy("node", "n_shingles").agg(
         F.first("matches").alias("matches"), F.first("prefix").alias("prefix"))
-    tokens = nodes.select("node", "n_shingles", "matches", F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("many"), F.min("node").alias("hub")).where("many > 1")
-    tokens = stored(tokens.join(shared, "token"), "shared-shingles")
+    tokens = nodes.select("node", "n_shingles", "matches", F.posexplode("prefix").alias("place", "token"))
+    shared = tokens.groupBy("token").count().where("count > 1")
+    # Shingles ahead of a shared one that no other prefix holds are in no document found through it.
+    ahead = F.col("place") + 1 - F.row_number().over(Window.partitionBy("node").orderBy("place"))
+    tokens = stored(
+        tokens.join(shared, "token").select("token", "node", "n_shingles", "matches", ahead.alias("alone")),
+        "shared-shingles",
+    )
+    centres = tokens.groupBy("token").agg(F.min_by("node", F.struct("alone", "node")).alias("hub"))
 
     # Each document meets the hub that it shares the most shingles with.
-    hubs = (
-        tokens.where("node != hub").groupBy("node", "hub").count()
-        .groupBy("node").agg(F.max_by("hub", "count").alias("hub"))
-        .select(F.col("node").alias("src"), F.col("hub").alias("dst"))
+    hub = nodes.select(F.col("node").alias("hub"), F.col("n_shingles").alias("_n"), F.col("matches").alias("_m"))
+    hubs = stored(
+        tokens.join(centres, "token").where("node != hub").groupBy("node", "hub")
+        .agg(F.count("*").alias("common"), F.first("n_shingles").alias("n"), F.first("matches").alias("m"))
+        .join(hub, "hub")
+        .where((F.col("common") >= F.least("m", "_m")) & _can_reach("n", F.lit(0), "_n", F.lit(0), percent))
+        .groupBy("node").agg(F.max_by("hub", "common").alias("hub"))
+        .select(F.col("node").alias("src"), F.col("hub").alias("dst")),
+        "hub-pairs",
     )
-    wanted = tokens.select("node").distinct()
-    sets = _whole_sets(docs, table, wanted, size)
+    sets = _whole_sets(docs, table, _ends(hubs), size)
     near_hubs = stored(_similar_pairs(hubs, sets, percent), "hub-links")
     stars = star_forest(near_hubs)
 
@@ -151,20 +172,23 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
         "group", F.coalesce("_s", "node")
     )
     mixed = placed.groupBy("token").agg(F.min("group").alias("_1"), F.max("group").alias("_2")).where("_1 != _2")
-    open_tokens = placed.join(mixed, "token", "left_semi").select("token", "node", "n_shingles", "matches", "group")
+    open_tokens = placed.join(mixed, "token", "left_semi").select("token", "node", "n_shingles", "matches", "alone", "group")
     a, b = open_tokens.alias("a"), open_tokens.alias("b")
     pairs = (
         a.join(
             b,
             (F.col("a.token") == F.col("b.token")) & (F.col("a.node") < F.col("b.node"))
             & (F.col("a.group") != F.col("b.group"))
-            & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")),
+            & _can_reach("a.n_shingles", F.col("a.alone"), "b.n_shingles", F.col("b.alone"), percent),
         )
         .groupBy(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
         .agg(F.count("*").alias("common"), F.first(F.least("a.matches", "b.matches")).alias("needed"))
         .where("common >= needed")
         .select("src", "dst")
     )
+    pairs = stored(pairs, "open-pairs")
+    more = _ends(pairs).join(sets, "node", "left_anti")
+    sets = sets.unionByName(_whole_sets(docs, table, more, size))
     links = near_hubs.unionByName(_similar_pairs(pairs, sets, percent))
     stars = star_forest(links)
     grouped = table.join(stars.select(F.col("a").alias("node"), F.col("b").alias("_s")), "node", "left").select(
