@@ -43,7 +43,7 @@ class WordEncoder:
     `remember` bounds the number of words kept for later texts.
     """
 
-    def __init__(self, definition: str, remember: int = 1_200_000):
+    def __init__(self, definition: str, remember: int = 400_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.remember = remember
         self.known = worker_memory(f"words_{zlib.crc32(definition.encode())}")

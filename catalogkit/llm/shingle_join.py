@@ -28,6 +28,9 @@ from catalogkit.operators.graph import star_forest
 SKETCH_BITS = 18
 MOST_MATCHES = 6
 
+#: The most rows of two numbers each that are sent to every task.
+BROADCAST_ROWS = 200_000
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -145,9 +148,12 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
     tokens = nodes.select("node", "n_shingles", "matches", F.posexplode("prefix").alias("place", "token"))
     shared = tokens.groupBy("token").count().where("count > 1")
     # Shingles ahead of a shared one that no other prefix holds are in no document found through it.
-    ahead = F.col("place") + 1 - F.row_number().over(Window.partitionBy("node").orderBy("place"))
+    in_order = Window.partitionBy("node").orderBy("place")
+    ahead = F.col("place") + 1 - F.row_number().over(in_order)
     tokens = stored(
-        tokens.join(shared, "token").select("token", "node", "n_shingles", "matches", ahead.alias("alone")),
+        tokens.join(shared, "token").select(
+            "token", "node", "n_shingles", "matches", ahead.alias("alone"), F.lag("token").over(in_order).alias("last")
+        ),
         "shared-shingles",
     )
     centres = tokens.groupBy("token").agg(F.min_by("node", F.struct("alone", "node")).alias("hub"))
@@ -172,18 +178,21 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
         "group", F.coalesce("_s", "node")
     )
     mixed = placed.groupBy("token").agg(F.min("group").alias("_1"), F.max("group").alias("_2")).where("_1 != _2")
-    open_tokens = placed.join(mixed, "token", "left_semi").select("token", "node", "n_shingles", "matches", "alone", "group")
+    open_tokens = placed.join(mixed, "token", "left_semi").select("token", "node", "n_shingles", "alone", "last", "group")
     a, b = open_tokens.alias("a"), open_tokens.alias("b")
     pairs = (
         a.join(
             b,
             (F.col("a.token") == F.col("b.token")) & (F.col("a.node") < F.col("b.node"))
             & (F.col("a.group") != F.col("b.group"))
+            # A pair that also shares the shingle before this one has been met there.
+            & ~F.coalesce(F.col("a.last") == F.col("b.last"), F.lit(False))
             & _can_reach("a.n_shingles", F.col("a.alone"), "b.n_shingles", F.col("b.alone"), percent),
         )
-        .groupBy(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
-        .agg(F.count("*").alias("common"), F.first(F.least("a.matches", "b.matches")).alias("needed"))
-        .where("common >= needed")
+        .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
+        .join(nodes.select(F.col("node").alias("src"), F.col("matches").alias("m"), F.col("prefix").alias("p")), "src")
+        .join(nodes.select(F.col("node").alias("dst"), F.col("matches").alias("_m"), F.col("prefix").alias("_p")), "dst")
+        .where(F.size(F.array_intersect("p", "_p")) >= F.least("m", "_m"))
         .select("src", "dst")
     )
     pairs = stored(pairs, "open-pairs")
@@ -216,6 +225,9 @@ def _whole_sets(docs: DataFrame, table: DataFrame, wanted: DataFrame, size: int)
         table.select("node", key).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("_id").alias("_id"))
         .groupBy("_id").agg(F.collect_set("node").alias("_nodes"))
     )
+    readers = stored(readers, "set-readers")
+    if readers.count() <= BROADCAST_ROWS:  # then the texts need not be shuffled
+        readers = F.broadcast(readers)
     return stored(
         docs.select(key, text_or_empty().alias("text")).join(readers, "_id")
         .select("_nodes", whole(_lowered_hashes()).alias("_s"))
