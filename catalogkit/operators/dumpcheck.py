@@ -17,6 +17,7 @@ from catalogkit.sources.dump import (
     parse_review_date,
     review_date_text,
     split_blocks,
+    top_value,
 )
 
 
@@ -24,10 +25,10 @@ def dump_file_check(dump_text: DataFrame) -> DataFrame:
     """Per file: the declared item count, the product blocks found, whether they match, CRLF use."""
     blocks = file_blocks(F.col("body"))
     declared_text = F.regexp_extract(
-        F.element_at(blocks, 1), r"(?m)Total items:[ \t]*(.*?)[ \t]*$", 1
+        F.try_element_at(blocks, F.lit(1)), r"(?m)Total items:[ \t]*(.*?)[ \t]*$", 1
     )
     declared = F.when(
-        F.element_at(blocks, 1).rlike("Total items:"), declared_text.try_cast("bigint")
+        F.try_element_at(blocks, F.lit(1)).rlike("Total items:"), declared_text.try_cast("bigint")
     )
     found = F.size(F.filter(blocks, is_product_block)).cast("long")
     return dump_text.select(
@@ -45,7 +46,7 @@ def product_blocks(dump_text: DataFrame) -> DataFrame:
     return (
         split_blocks(dump_text)
         .where(is_product_block(F.col("block")))
-        .select("file_id", "block_no", "block", key_value(F.col("block"), "ASIN").alias("asin"))
+        .select("file_id", "block_no", "block", top_value(F.col("block"), "ASIN").alias("asin"))
     )
 
 

@@ -158,7 +158,7 @@ def run_requests(products: DataFrame, requests: DataFrame) -> DataFrame:
         "request_id", F.col("arg1").alias("customer_id"), F.lit(R.DEFAULT_K).alias("k")
     )
     recommended = (
-        R.recommend_requests(products, recommend_reqs)
+        R.recommend_requests(products, recommend_reqs, clean_ids=False)
         .groupBy("request_id")
         .agg(F.count("*").alias("row_count"))
     )

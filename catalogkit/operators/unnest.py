@@ -33,13 +33,3 @@ def explode_categories(products: DataFrame) -> DataFrame:
         "c.category_id",
         "c.category_name",
     )
-
-
-def review_rows(products: DataFrame, *product_columns: str) -> DataFrame:
-    """Review elements as rows beside the chosen product columns, without positions."""
-    return products.select(*product_columns, F.inline("reviews"))
-
-
-def category_rows(products: DataFrame, *product_columns: str) -> DataFrame:
-    """Category nodes as rows beside the chosen product columns, without positions."""
-    return products.select(*product_columns, F.inline("categories"))
