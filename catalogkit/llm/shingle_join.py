@@ -213,10 +213,12 @@ def _whole_sets(docs: DataFrame, table: DataFrame, wanted: DataFrame, size: int)
     """(node, shingles) of the wanted nodes, each read from one document id that has this set."""
 
     @F.pandas_udf("node long, shingles array<bigint>")
-    def whole(hashes: pd.Series) -> pd.DataFrame:
+    def whole(hashes: pd.Series, nodes: pd.Series) -> pd.DataFrame:
+        # It takes the wanted nodes as well, so that it can only run on rows that the join has kept.
         sets = [_shingles(h, size) for h in hashes]
+        found = [_node(s) if len(s) else None for s in sets]
         return pd.DataFrame({
-            "node": pd.array([_node(s) if len(s) else None for s in sets], "Int64"),
+            "node": pd.array([n if n in w else None for n, w in zip(found, nodes, strict=True)], "Int64"),
             "shingles": [s.view(np.int64) for s in sets],
         })
 
@@ -230,8 +232,7 @@ def _whole_sets(docs: DataFrame, table: DataFrame, wanted: DataFrame, size: int)
         readers = F.broadcast(readers)
     return stored(
         docs.select(key, text_or_empty().alias("text")).join(readers, "_id")
-        .select("_nodes", whole(_lowered_hashes()).alias("_s"))
-        .where(F.array_contains("_nodes", F.col("_s.node")))
+        .select(whole(_lowered_hashes(), F.col("_nodes")).alias("_s")).where("_s.node is not null")
         .select("_s.*").dropDuplicates(["node"]),
         "shingle-sets",
     )
