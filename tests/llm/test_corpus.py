@@ -99,3 +99,12 @@ def test_fingerprints_follow_the_next_document(spark):
         assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert found[i].near_edited == fingerprints.likeness(found[i].fingerprint, fingerprints.fingerprint(edited))
     assert fingerprints.likeness(found[3].fingerprint, found[3].fingerprint) == 1
+
+
+def test_empty_tables_give_empty_results(spark):
+    docs = made_documents(spark).where("false")
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert fingerprints.compare_with_edited(docs).count() == 0
+    assert repeated_passages.remove_repeats(docs).count() == 0
+    assert shingle_join.group_near_duplicates(docs).count() == 0
+    assert vector_links.link_vectors(vectors).count() == 0
