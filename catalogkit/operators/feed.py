@@ -221,8 +221,8 @@ def running_ratings(valid: DataFrame) -> DataFrame:
     )
 
 
-def review_elements(valid: DataFrame) -> DataFrame:
-    """Valid events as catalog review elements: asin, posted_at, event_id and the element."""
+def review_elements(valid: DataFrame, *more: str) -> DataFrame:
+    """Valid events as catalog review elements: asin, posted_at, event_id, the element and `more` columns."""
     return valid.select(
         "asin",
         "posted_at",
@@ -234,6 +234,7 @@ def review_elements(valid: DataFrame) -> DataFrame:
             F.col("votes"),
             F.col("helpful"),
         ).alias("r"),
+        *more,
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogkit.operators import feed as FD
-from catalogkit.sources.tables import fresh_folder, read_table, stream_source
+from catalogkit.sources.tables import fresh_folder, read_table, stream_source, write_result
 from catalogkit.streaming import feed as S
 
 
@@ -37,8 +37,9 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
 def feed_dedup_job(
     spark: SparkSession, root: str, folder: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Distinct events: the feed's events table after streaming every file."""
-    return S.read_events(spark, _run(spark, root, ("events",), folder, checkpoint))
+    """Distinct events, written as a table once every file has been streamed."""
+    folder = _run(spark, root, ("events",), folder, checkpoint)
+    return write_result(spark, S.read_events(spark, folder), "distinct-events", f"{folder}/distinct_events")
 
 
 def feed_quarantine_job(
@@ -75,9 +76,9 @@ def feed_running_ratings_job(
 def feed_merge_into_catalog_job(
     spark: SparkSession, root: str, folder: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """The catalog with every valid streamed review appended to its product."""
+    """The catalog table that each micro-batch has merged its valid reviews into."""
     folder = _run(spark, root, ("reviews",), folder, checkpoint)
-    return FD.merge_reviews(_catalog(spark, root), S.read_review_elements(spark, folder))
+    return S.read_merged_catalog(spark, folder, _catalog(spark, root))
 
 
 def feed_late_arrivals_job(

@@ -7,25 +7,32 @@ the input files of its batch and the tables' partitions of earlier batches.
 A batch replayed after a stop therefore rewrites exactly its own partitions
 with the same rows: nothing is lost and nothing is counted twice.
 
+Copies of an event can differ, and the earliest can arrive last.  It then takes
+the place of the copy counted before: every count gains the new copy and loses
+the old one.
+
 Tables under the pipeline folder:
 
-    events/      distinct-event candidates, partitioned by posting month and batch;
-                 a row is written when an event is first seen or an earlier
-                 copy of it arrives.  Readers keep each event's earliest copy.
-    quarantine/  invalid events with their first broken rule.
-    ratings/     per-batch running-rating increments of newly valid events.
-    reviews/     newly valid events as catalog review elements.
-    daily/       per-batch (asin, day) increments of in-time events.
+    events/      distinct-event candidates; a row is written when an event is
+                 first seen or an earlier copy of it arrives.  Readers keep each
+                 event's earliest copy.
+    quarantine/  events that broke a rule when the batch ended, with the first
+                 they broke; no reason where an earlier copy broke none.
+    ratings/     the figures of each product whose valid events changed in the
+                 batch; the latest row of a product holds.
+    reviews/     catalog review elements gained (1) and lost (-1) in the batch.
+    catalog/     product_catalog.parquet, the catalog with all valid reviews so
+                 far, in buckets; those with new reviews are rewritten.
+    daily/       per-batch (asin, day) changes from in-time events.
     daily_final/ (asin, day) counts of every day no more events can count for:
                  the stream's latest arrival has passed the end of the day plus
                  the allowance.  Partitioned by month; a month is rewritten
                  whole when one of its days becomes final.
-    hourly/      per-batch (hour, asin) increments of in-time events.
-    progress/    the latest received_at of each batch.
+    hourly/      per-batch (hour, asin) changes from in-time events.
+    progress/    the latest received_at and the event ids' range of each batch.
 
-The earlier-batch state each batch reads is joined on the posting month too
-(copies of an event share posted_at), so that Spark prunes it to the months
-present in the batch.
+Earlier events are read only within the id range of the batch, so that Spark
+skips what lies outside where ids rise with time.
 """
 
 from __future__ import annotations
@@ -37,13 +44,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from catalogkit.functions.timeutil import MICROS_PER_HOUR, day_end, utc_date, utc_hour
 from catalogkit.operators import feed as FD
-from catalogkit.schema import REVIEW_FEED_SCHEMA
-from catalogkit.sources.tables import work_root
+from catalogkit.schema import CANONICAL_COLUMNS, REVIEW_FEED_SCHEMA
+from catalogkit.sources.tables import table_path, work_root
 
 OUTPUTS = ("events", "quarantine", "ratings", "reviews", "daily", "hourly")
 DAILY_ALLOWANCE_HOURS = 48
 HOURLY_ALLOWANCE_HOURS = 2
 
+#: Parts of the merged catalog that are rewritten on their own; fixed for the life of a pipeline folder.
+CATALOG_BUCKETS = 32
+
+#: The columns of tables that may be read before they hold rows.
+COLUMNS = {
+    "events": "event_id bigint, asin string, customer_id string, rating int, votes int, helpful int, "
+    "posted_at timestamp, received_at timestamp",
+    "quarantine": "event_id bigint, asin string, customer_id string, received_at timestamp, reason string",
+    "ratings": "asin string, reviews bigint, rating_sum bigint, last_posted_at timestamp",
+    "reviews": "asin string, posted_at timestamp, event_id bigint, r struct<review_date:date,"
+    "customer_id:string,rating:int,votes:int,helpful:int>, sign int, bucket int",
+    "daily_final": "asin string, day date, reviews bigint, rated bigint, mean_rating double",
+    "hourly": "hour timestamp, asin string, reviews bigint",
+}
+
 
 def _path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
@@ -66,11 +88,6 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
         return None
 
 
-def _earlier(spark: SparkSession, folder: str, name: str, batch_id: int) -> DataFrame | None:
-    rows = _read(spark, folder, name)
-    return None if rows is None else rows.where(F.col("batch") < F.lit(batch_id))
-
-
 def _write(df: DataFrame, folder: str, name: str, batch_id: int, *partitions: str) -> None:
     (
         df.withColumn("batch", F.lit(batch_id).cast("long"))
@@ -81,16 +98,41 @@ def _write(df: DataFrame, folder: str, name: str, batch_id: int, *partitions: st
     )
 
 
-def _in_time(received: str, window_end_us, allowance_hours: int):
-    return F.unix_micros(received) < window_end_us + F.lit(allowance_hours * MICROS_PER_HOUR)
+def _or_empty(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    rows = _read(spark, folder, name)
+    return rows if rows is not None else spark.createDataFrame([], f"{COLUMNS[name]}, batch bigint")
 
 
-def _day_deadline_us(day_col):
-    return F.unix_micros(day_end(day_col))
+def _improved_events(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Events of the batch that are new or earlier than the copy known so far, which is `old`."""
+    ends = spark.read.parquet(_path(folder, "progress")).where(F.col("batch") == F.lit(batch_id)).first()
+    event_id = F.col("event_id")
+    known = _or_empty(spark, folder, "events").where(
+        (F.col("batch") < F.lit(batch_id)) & (event_id.between(ends["first_id"], ends["last_id"]) | event_id.isNull())
+    )
+    old = FD.earliest_copies(known).select(event_id.alias("_id"), F.struct(*FD.FEED_COLUMNS).alias("old"))
+    earlier = F.col("received_at") < F.coalesce("old.received_at", F.lit("9999-12-31").cast("timestamp"))
+    work_root(spark)
+    return (
+        FD.earliest_copies(batch)
+        .join(old, event_id.eqNullSafe(F.col("_id")), "left")
+        .where(F.col("old").isNull() | earlier)
+        .drop("_id")
+        .checkpoint(eager=True)
+    )
 
 
-def _hour_deadline_us(ts_col):
-    return F.unix_micros(utc_hour(ts_col)) + F.lit(MICROS_PER_HOUR)
+def _gains_and_losses(improved: DataFrame) -> DataFrame:
+    """Copies that now count (sign 1) and those whose place they take (sign -1).
+
+    `altered` tells whether the two differ in more than their arrival.
+    """
+    content = [c for c in FD.FEED_COLUMNS if c not in ("event_id", "received_at")]
+    alike = F.struct(*content).eqNullSafe(F.struct(*[F.col(f"old.{c}").alias(c) for c in content]))
+    altered = (F.col("old").isNull() | ~alike).alias("altered")
+    gained = improved.select(*FD.FEED_COLUMNS, F.lit(1).alias("sign"), altered)
+    lost = improved.where(F.col("old").isNotNull()).select("old.*", F.lit(-1).alias("sign"), altered)
+    return gained.unionByName(lost)
 
 
 def process_batch(
@@ -102,62 +144,116 @@ def process_batch(
     outputs=OUTPUTS,
 ) -> None:
     """Fold one micro-batch of raw feed rows into the pipeline's tables."""
-    new = (
-        FD.earliest_copies(batch)
-        .withColumn("day", utc_date(F.col("posted_at")))
-        .withColumn("month", F.trunc("day", "month"))
-    )
-    prior = _earlier(spark, folder, "events", batch_id)
-    if prior is None:
-        seen = new.withColumn("prior_at", F.lit(None).cast("timestamp"))
-    else:
-        prior = prior.groupBy("event_id", "month").agg(F.min("received_at").alias("prior_at"))
-        seen = new.join(prior, ["event_id", "month"], "left")
-    work_root(spark)
-    improved = seen.where(
-        F.col("prior_at").isNull() | (F.col("received_at") < F.col("prior_at"))
-    ).checkpoint(eager=True)
-    event_cols = FD.FEED_COLUMNS
-    _write(improved.select(*event_cols, "month"), folder, "events", batch_id, "month")
-    _write(
-        batch.agg(F.max("received_at").alias("latest")), folder, "progress", batch_id
+    ends = batch.agg(
+        F.max("received_at").alias("latest"), F.min("event_id").alias("first_id"), F.max("event_id").alias("last_id")
     )
+    _write(ends, folder, "progress", batch_id)
+    improved = _improved_events(spark, batch, batch_id, folder)
+    _write(improved.select(*FD.FEED_COLUMNS), folder, "events", batch_id)
+    changes = _gains_and_losses(improved)
     if "quarantine" in outputs:
-        _write(FD.quarantine(improved.select(*event_cols), catalog), folder, "quarantine", batch_id)
-    fresh = improved.where(F.col("prior_at").isNull()).select(*event_cols)
+        judged = FD.with_reason(improved, catalog).where(F.col("reason").isNotNull() | F.col("old").isNotNull())
+        _write(judged.select("event_id", "asin", "customer_id", "received_at", "reason"), folder, "quarantine", batch_id)
     if "ratings" in outputs or "reviews" in outputs:
-        valid = FD.valid_events(fresh, catalog)
+        valid = FD.valid_events(changes.where("altered"), catalog)
         if "ratings" in outputs:
-            _write(FD.running_ratings(valid).drop("mean_rating"), folder, "ratings", batch_id)
+            _update_ratings(spark, valid, batch_id, folder, catalog)
         if "reviews" in outputs:
-            _write(FD.review_elements(valid), folder, "reviews", batch_id)
+            _merge_into_catalog(spark, valid, batch_id, folder, catalog)
+    sign = F.col("sign")
     if "daily" in outputs:
-        deadline = _day_deadline_us(F.col("day"))
-        now_in = _in_time("received_at", deadline, DAILY_ALLOWANCE_HOURS)
-        was_in = F.col("prior_at").isNotNull() & _in_time("prior_at", deadline, DAILY_ALLOWANCE_HOURS)
-        counted = improved.where(now_in & ~was_in)
+        day = utc_date(F.col("posted_at"))
         good = F.col("rating").between(1, 5)
-        increments = counted.groupBy("asin", "day").agg(
-            F.count("*").alias("reviews"),
-            F.count(F.when(good, 1)).alias("rated"),
-            F.sum(F.when(good, F.col("rating"))).cast("long").alias("rating_sum"),
+        increments = (
+            FD.counted_in_time(changes, day, day_end(day), DAILY_ALLOWANCE_HOURS * MICROS_PER_HOUR)
+            .groupBy("asin", F.col("window").alias("day"))
+            .agg(
+                F.sum(sign).alias("reviews"),
+                F.sum(F.when(good, sign).otherwise(0)).alias("rated"),
+                F.sum(F.when(good, sign * F.col("rating"))).cast("long").alias("rating_sum"),
+            )
         )
         _write(increments, folder, "daily", batch_id)
         emit_final_days(spark, folder, batch_id)
     if "hourly" in outputs:
-        deadline = _hour_deadline_us(F.col("posted_at"))
-        now_in = _in_time("received_at", deadline, HOURLY_ALLOWANCE_HOURS)
-        was_in = F.col("prior_at").isNotNull() & _in_time(
-            "prior_at", deadline, HOURLY_ALLOWANCE_HOURS
-        )
+        hour = utc_hour(F.col("posted_at"))
+        hour_end = F.timestamp_micros(F.unix_micros(hour) + F.lit(MICROS_PER_HOUR))
         increments = (
-            improved.where(now_in & ~was_in)
-            .groupBy(utc_hour(F.col("posted_at")).alias("hour"), "asin")
-            .agg(F.count("*").alias("reviews"))
+            FD.counted_in_time(changes, hour, hour_end, HOURLY_ALLOWANCE_HOURS * MICROS_PER_HOUR)
+            .groupBy(F.col("window").alias("hour"), "asin")
+            .agg(F.sum(sign).alias("reviews"))
         )
         _write(increments, folder, "hourly", batch_id)
 
 
+def _latest_ratings(rows: DataFrame) -> DataFrame:
+    figures = ["reviews", "rating_sum", "last_posted_at"]
+    return rows.groupBy("asin").agg(F.max_by(F.struct(*figures), "batch").alias("r")).select("asin", "r.*")
+
+
+def _update_ratings(
+    spark: SparkSession, valid: DataFrame, batch_id: int, folder: str, catalog: DataFrame
+) -> None:
+    """Write the new figures of each product that gained or lost valid events.
+
+    Gains are added to the product's last figures.  A product that lost an
+    event is counted anew from the events table, as its latest posting may have
+    been the lost one.
+    """
+    sign = F.col("sign")
+    changed = valid.groupBy("asin").agg(
+        F.count("*").alias("_n"), F.sum(F.col("rating").cast("long")).alias("_sum"),
+        F.max("posted_at").alias("_last"), (F.min(sign) < 0).alias("lost"),
+    ).checkpoint(eager=True)
+    before = _latest_ratings(_or_empty(spark, folder, "ratings").where(F.col("batch") < F.lit(batch_id)))
+    rows = changed.where("not lost").join(before, "asin", "left").select(
+        "asin",
+        (F.coalesce("reviews", F.lit(0)) + F.col("_n")).alias("reviews"),
+        (F.coalesce("rating_sum", F.lit(0)) + F.col("_sum")).alias("rating_sum"),
+        F.greatest("last_posted_at", "_last").alias("last_posted_at"),
+    )
+    lost = changed.where("lost").select("asin")
+    if not lost.isEmpty():
+        events = FD.earliest_copies(_or_empty(spark, folder, "events").where(F.col("batch") <= F.lit(batch_id)))
+        counted = FD.running_ratings(FD.valid_events(events.join(lost, "asin", "left_semi"), catalog))
+        rows = rows.unionByName(
+            lost.join(counted.drop("mean_rating"), "asin", "left").fillna(0, ["reviews", "rating_sum"])
+        )
+    _write(rows, folder, "ratings", batch_id)
+
+
+def _merge_into_catalog(
+    spark: SparkSession, valid: DataFrame, batch_id: int, folder: str, catalog: DataFrame
+) -> None:
+    """Rewrite the buckets of the merged catalog whose products gained or lost reviews.
+
+    A bucket is made from the original catalog and all its reviews so far, so
+    that writing it again changes nothing.  The first batch writes all buckets.
+    """
+    bucket = F.pmod(F.xxhash64("asin"), F.lit(CATALOG_BUCKETS)).cast("int")
+    elements = FD.review_elements(valid, "sign").withColumn("bucket", bucket)
+    _write(elements, folder, "reviews", batch_id, "bucket")
+    reviews = _or_empty(spark, folder, "reviews").where(F.col("batch") <= F.lit(batch_id))
+    products = catalog.withColumn("bucket", bucket)
+    if batch_id > 0:
+        touched = [r["bucket"] for r in reviews.where(F.col("batch") == F.lit(batch_id)).select("bucket").distinct().collect()]
+        reviews, products = (df.where(F.col("bucket").isin(touched)) for df in (reviews, products))
+    (
+        FD.merge_reviews(products, _standing(reviews))
+        .withColumn("bucket", bucket)
+        .repartition(CATALOG_BUCKETS, "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table_path(_path(folder, "catalog"), "product_catalog"))
+    )
+
+
+def _standing(reviews: DataFrame) -> DataFrame:
+    """Review elements gained and not lost again."""
+    return reviews.groupBy("asin", "posted_at", "event_id", "r").agg(F.sum("sign").alias("n")).where("n > 0").drop("n")
+
+
 def _daily_totals(spark: SparkSession, folder: str, upto_batch: int | None = None) -> DataFrame:
     rows = spark.read.parquet(_path(folder, "daily"))
     if upto_batch is not None:
@@ -165,7 +261,7 @@ def _daily_totals(spark: SparkSession, folder: str, upto_batch: int | None = Non
     return rows.groupBy("asin", "day").agg(
         F.sum("reviews").alias("reviews"),
         F.sum("rated").alias("rated"),
-        (F.sum("rating_sum") / F.sum("rated")).alias("mean_rating"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("mean_rating"),
     )
 
 
@@ -244,64 +340,38 @@ def start_feed_pipeline(
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct events: each event's earliest copy."""
-    rows = _or_empty(
-        spark, folder, "events",
-        "event_id bigint, asin string, customer_id string, rating int, votes int, helpful int, "
-        "posted_at timestamp, received_at timestamp",
-    ).select(*FD.FEED_COLUMNS)
-    return FD.earliest_copies(rows)
-
-
-def _or_empty(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    rows = _read(spark, folder, name)
-    return rows if rows is not None else spark.createDataFrame([], schema)
+    return FD.earliest_copies(_or_empty(spark, folder, "events"))
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _or_empty(
-        spark, folder, "quarantine",
-        "event_id bigint, asin string, customer_id string, received_at timestamp, reason string",
-    )
     rest = ["asin", "customer_id", "received_at", "reason"]
     return (
-        rows.groupBy("event_id")
-        .agg(F.min_by(F.struct(*rest), F.col("received_at")).alias("q"))
-        .select("event_id", *[F.col(f"q.{c}").alias(c) for c in rest])
+        _or_empty(spark, folder, "quarantine").groupBy("event_id")
+        .agg(F.max_by(F.struct(*rest), F.col("batch")).alias("q"))
+        .where("q.reason is not null")
+        .select("event_id", "q.*")
     )
 
 
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _or_empty(
-        spark, folder, "ratings",
-        "asin string, reviews bigint, rating_sum bigint, last_posted_at timestamp",
-    )
-    return rows.groupBy("asin").agg(
-        F.sum("reviews").alias("reviews"),
-        F.sum("rating_sum").cast("long").alias("rating_sum"),
-        (F.sum("rating_sum") / F.sum("reviews")).alias("mean_rating"),
-        F.max("last_posted_at").alias("last_posted_at"),
+    return _latest_ratings(_or_empty(spark, folder, "ratings")).where("reviews > 0").select(
+        "asin", "reviews", "rating_sum", (F.col("rating_sum") / F.col("reviews")).alias("mean_rating"), "last_posted_at"
     )
 
 
-def read_review_elements(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _or_empty(
-        spark, folder, "reviews",
-        "asin string, posted_at timestamp, event_id bigint, r struct<review_date:date,"
-        "customer_id:string,rating:int,votes:int,helpful:int>",
-    )
-    return rows.select("asin", "posted_at", "event_id", "r")
+def read_merged_catalog(spark: SparkSession, folder: str, catalog: DataFrame) -> DataFrame:
+    """The merged catalog, or `catalog` itself while no batch has come."""
+    path = table_path("catalog", "product_catalog")
+    merged = _read(spark, folder, path)
+    return (catalog if merged is None else merged).select(*CANONICAL_COLUMNS)
 
 
 def read_daily_final(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _or_empty(
-        spark, folder, "daily_final",
-        "asin string, day date, reviews bigint, rated bigint, mean_rating double",
-    )
-    return rows.select(
+    return _or_empty(spark, folder, "daily_final").where("reviews > 0").select(
         "asin", "day", "reviews", "rated", "mean_rating"
     )
 
 
 def read_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _or_empty(spark, folder, "hourly", "hour timestamp, asin string, reviews bigint")
-    return rows.groupBy("hour", "asin").agg(F.sum("reviews").alias("reviews"))
+    rows = _or_empty(spark, folder, "hourly")
+    return rows.groupBy("hour", "asin").agg(F.sum("reviews").alias("reviews")).where("reviews > 0")
