@@ -6,7 +6,8 @@ their counts.  Two documents as similar as asked must share at least k of the
 first p + k shingles, for any k, where p is the number in which they may
 differ.  Each document takes the k that promises the fewest candidates: a
 longer prefix finds more documents that share one shingle, but must share more
-of them.  Candidates are then verified on their whole sets.
+of them.  Bitmaps of the whole sets rule out most candidates that differ too
+much, and the others are verified on their whole sets.
 
 Documents with equal sets are one node of the join.  Candidates are first
 verified against one hub for each document, which joins most large groups;
@@ -16,6 +17,8 @@ pair by pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +31,9 @@ from catalogkit.operators.graph import star_forest
 SKETCH_BITS = 18
 MOST_MATCHES = 6
 
+#: 64-bit words of the bitmap of a set.
+BITMAP_WORDS = 4
+
 #: The most rows of two numbers each that are sent to every task.
 BROADCAST_ROWS = 200_000
 
@@ -51,14 +57,30 @@ def _node(shingles: np.ndarray) -> int:
     return int(np.sum(mixed * (shingles | np.uint64(1)), dtype=np.uint64).view(np.int64))
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit; a shingle that only one of two sets has flips one bit."""
+    bits = 64 * BITMAP_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """How many documents hold a shingle of each hash bucket, over the whole corpus."""
 
-    @F.pandas_udf("array<int>")
-    def buckets(hashes: pd.Series) -> pd.Series:
-        return hashes.map(lambda h: (_shingles(h, size) >> np.uint64(64 - SKETCH_BITS)).astype(np.int32))
-
-    found = docs.select(F.explode(buckets(_lowered_hashes())).alias("bucket")).groupBy("bucket").count().toPandas()
+    def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << SKETCH_BITS, np.int64)
+        for frame in frames:
+            for h in frame["hashes"]:
+                buckets = (_shingles(h, size) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+                own, many = np.unique(buckets, return_counts=True)  # they come in order
+                total[own] += many
+        bucket = np.flatnonzero(total)
+        yield pd.DataFrame({"bucket": bucket, "count": total[bucket]})
+
+    found = (
+        docs.select(_lowered_hashes().alias("hashes")).mapInPandas(partial, "bucket long, count long")
+        .groupBy("bucket").agg(F.sum("count").alias("count")).toPandas()
+    )
     counts = np.zeros(1 << SKETCH_BITS, np.int64)
     counts[found["bucket"].to_numpy()] = found["count"].to_numpy()
     return counts
@@ -88,6 +110,14 @@ def _can_reach(n: str, alone: Column, other_n: str, other_alone: Column, percent
     return 100 * most_shared >= percent * least_union
 
 
+def _few_differ(n: str, bitmap: str, other_n: str, other_bitmap: str, percent: int) -> Column:
+    """Whether two sets can be similar enough, as they differ in at least as many shingles as their bitmaps in bits."""
+    differ = sum(
+        (F.bit_count(F.col(bitmap)[i].bitwiseXOR(F.col(other_bitmap)[i])) for i in range(BITMAP_WORDS)), F.lit(0)
+    )
+    return (100 + percent) * differ <= (100 - percent) * (F.col(n) + F.col(other_n))
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
@@ -125,46 +155,51 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
     """
     counts = shingle_counts(docs, size)
 
-    @F.pandas_udf("node long, n_shingles long, matches int, prefix array<bigint>")
+    @F.pandas_udf("node long, n_shingles long, matches int, prefix array<bigint>, bitmap array<bigint>")
     def described(hashes: pd.Series) -> pd.DataFrame:
         rows = []
         for hashed in hashes:
             shingles = _shingles(hashed, size)
             if len(shingles):
                 matches, prefix = adaptive_prefix(shingles, counts, percent)
-                rows.append((_node(shingles), len(shingles), matches, prefix.view(np.int64)))
+                rows.append((_node(shingles), len(shingles), matches, prefix.view(np.int64), _bitmap(shingles)))
             else:
-                rows.append((None, 0, 0, None))
-        node, count, matches, prefix = zip(*rows, strict=True)
+                rows.append((None, 0, 0, None, None))
+        node, count, matches, prefix, bitmap = zip(*rows, strict=True)
         return pd.DataFrame({  # a plain column of numbers and None would turn to floats
             "node": pd.array(node, "Int64"), "n_shingles": count, "matches": matches, "prefix": prefix,
+            "bitmap": bitmap,
         })
 
     table = stored(
         docs.select("doc_id", described(_lowered_hashes()).alias("_d")).select("doc_id", "_d.*"), "shingle-prefixes"
     )
     nodes = table.where("node is not null").groupBy("node", "n_shingles").agg(
-        F.first("matches").alias("matches"), F.first("prefix").alias("prefix"))
-    tokens = nodes.select("node", "n_shingles", "matches", F.posexplode("prefix").alias("place", "token"))
+        F.first("matches").alias("matches"), F.first("prefix").alias("prefix"), F.first("bitmap").alias("bitmap"))
+    tokens = nodes.select("node", "n_shingles", "matches", "bitmap", F.posexplode("prefix").alias("place", "token"))
     shared = tokens.groupBy("token").count().where("count > 1")
     # Shingles ahead of a shared one that no other prefix holds are in no document found through it.
     in_order = Window.partitionBy("node").orderBy("place")
     ahead = F.col("place") + 1 - F.row_number().over(in_order)
     tokens = stored(
         tokens.join(shared, "token").select(
-            "token", "node", "n_shingles", "matches", ahead.alias("alone"), F.lag("token").over(in_order).alias("last")
+            "token", "node", "n_shingles", "matches", "bitmap", ahead.alias("alone"), F.lag("token").over(in_order).alias("last")
         ),
         "shared-shingles",
     )
     centres = tokens.groupBy("token").agg(F.min_by("node", F.struct("alone", "node")).alias("hub"))
 
     # Each document meets the hub that it shares the most shingles with.
-    hub = nodes.select(F.col("node").alias("hub"), F.col("n_shingles").alias("_n"), F.col("matches").alias("_m"))
+    hub = nodes.select(F.col("node").alias("hub"), F.col("n_shingles").alias("_n"), F.col("matches").alias("_m"),
+                       F.col("bitmap").alias("_b"))
     hubs = stored(
-        tokens.join(centres, "token").where("node != hub").groupBy("node", "hub")
-        .agg(F.count("*").alias("common"), F.first("n_shingles").alias("n"), F.first("matches").alias("m"))
+        tokens.join(centres, "token").where("node != hub")
+        .groupBy("node", "hub", "n_shingles", "matches", "bitmap").agg(F.count("*").alias("common"))
         .join(hub, "hub")
-        .where((F.col("common") >= F.least("m", "_m")) & _can_reach("n", F.lit(0), "_n", F.lit(0), percent))
+        .where(
+            (F.col("common") >= F.least("matches", "_m")) & _can_reach("n_shingles", F.lit(0), "_n", F.lit(0), percent)
+            & _few_differ("n_shingles", "bitmap", "_n", "_b", percent)
+        )
         .groupBy("node").agg(F.max_by("hub", "common").alias("hub"))
         .select(F.col("node").alias("src"), F.col("hub").alias("dst")),
         "hub-pairs",
@@ -178,7 +213,8 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
         "group", F.coalesce("_s", "node")
     )
     mixed = placed.groupBy("token").agg(F.min("group").alias("_1"), F.max("group").alias("_2")).where("_1 != _2")
-    open_tokens = placed.join(mixed, "token", "left_semi").select("token", "node", "n_shingles", "alone", "last", "group")
+    open_tokens = placed.join(mixed, "token", "left_semi").select(
+        "token", "node", "n_shingles", "bitmap", "alone", "last", "group")
     a, b = open_tokens.alias("a"), open_tokens.alias("b")
     pairs = (
         a.join(
@@ -187,7 +223,8 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
             & (F.col("a.group") != F.col("b.group"))
             # A pair that also shares the shingle before this one has been met there.
             & ~F.coalesce(F.col("a.last") == F.col("b.last"), F.lit(False))
-            & _can_reach("a.n_shingles", F.col("a.alone"), "b.n_shingles", F.col("b.alone"), percent),
+            & _can_reach("a.n_shingles", F.col("a.alone"), "b.n_shingles", F.col("b.alone"), percent)
+            & _few_differ("a.n_shingles", "a.bitmap", "b.n_shingles", "b.bitmap", percent),
         )
         .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
         .join(nodes.select(F.col("node").alias("src"), F.col("matches").alias("m"), F.col("prefix").alias("p")), "src")
