@@ -117,7 +117,7 @@ ev AS (
 )
 """
 
-_REASONED = (
+VALID_EVENTS_SQL = (
     _DISTINCT
     + f""",
 rs AS (
@@ -136,7 +136,7 @@ valid AS (SELECT * EXCLUDE (reason) FROM rs WHERE reason IS NULL)
 FEED_DEDUP_SQL = "WITH " + _DISTINCT + "SELECT * FROM ev"
 
 FEED_QUARANTINE_SQL = (
-    "WITH " + _REASONED + "SELECT event_id, asin, customer_id, received_at, reason FROM rs "
+    "WITH " + VALID_EVENTS_SQL + "SELECT event_id, asin, customer_id, received_at, reason FROM rs "
     "WHERE reason IS NOT NULL"
 )
 
@@ -173,7 +173,7 @@ SELECT * FROM r WHERE rank <= 10
 
 FEED_RUNNING_RATINGS_SQL = (
     "WITH "
-    + _REASONED
+    + VALID_EVENTS_SQL
     + """
 SELECT asin, count(*) AS reviews, CAST(sum(rating) AS BIGINT) AS rating_sum,
        sum(rating) / count(*) AS mean_rating, max(posted_at) AS last_posted_at
@@ -226,7 +226,7 @@ FROM ev WHERE asin NOT IN (SELECT asin FROM product_catalog) GROUP BY asin
 
 FEED_NEW_CUSTOMERS_SQL = (
     "WITH "
-    + _REASONED
+    + VALID_EVENTS_SQL
     + f""",
 known AS (
   SELECT DISTINCT r.customer_id AS customer_id
