@@ -40,7 +40,8 @@ def lowered(word: str) -> str:
 class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never span white space, one distinct word once.
 
-    `remember` bounds the number of words kept for later texts.
+    `remember` bounds the number of words kept for later texts: those met first,
+    among which are the common ones.
     """
 
     def __init__(self, definition: str, remember: int = 400_000):
@@ -67,32 +68,39 @@ class WordEncoder:
         return [raw[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
     def learn(self, words: list[str]) -> None:
-        """Encode the words not met before; a full stop or comma at a word's end is a token of its own."""
+        """Encode words not met before; a full stop or comma at a word's end is a token of its own."""
         known = self.known
-        if len(known) > self.remember:
-            known.clear()
-        parts = {}  # of each new word: its letters in lower case or all of it, and a mark at its end
+        parts = []  # of each word: its letters in lower case or all of it, and a mark at its end
         for word in words:
-            if word not in known:
-                core, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-                low = lowered(core)
-                parts[word] = (low, mark) if low.isalpha() else (word, "")
-        wanted = [w for w in {core for core, _ in parts.values()} | {".", ","} if w not in known]
+            core, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+            low = core.lower() if core.isascii() else lowered(core)
+            parts.append((low, mark) if low.isalpha() else (word, ""))
+        wanted = [w for w in {core for core, _ in parts} | {".", ","} if w not in known]
         plain = [w for w in wanted if w.isalpha()]
         for at in range(0, len(plain), 1000):
             chunk = plain[at : at + 1000]
             known.update(zip(chunk, self._plain(chunk), strict=True))
         other = [w for w in wanted if not w.isalpha()]
         known.update(zip(other, self._apart(other), strict=True))
-        known.update({w: known[core] + (known[mark] if mark else b"") for w, (core, mark) in parts.items()})
+        for word, (core, mark) in zip(words, parts, strict=True):
+            known[word] = known[core] + known[mark] if mark else known[core]
+
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from memory where it was met before."""
+        found = list(map(self.known.get, words))
+        new = [at for at, ids in enumerate(found) if ids is None]
+        self.learn([words[at] for at in new])
+        for at in new:
+            found[at] = self.known[words[at]]
+        while len(self.known) > self.remember:  # common words are met first, so the latest go
+            self.known.popitem()
+        return found
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each whole text as little-endian 32-bit integers."""
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self.learn(distinct)
-        ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices)
+        ids = pa.array(self.ids_of(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
         ends = np.frombuffer(ids.buffers()[1], np.int64) if len(ids) else np.zeros(1, np.int64)
         raw = memoryview(ids.buffers()[2] or b"") if len(ids) else memoryview(b"")
         borders = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])]
@@ -150,8 +158,8 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
         seen = [0] * (capacity + 1)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 2000):
+                some = batch.slice(at, 2000)
                 rows = []
                 for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder.encode(some["text"]), strict=True):
                     ids += end
