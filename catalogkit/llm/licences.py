@@ -114,6 +114,7 @@ SENTENCES: dict[str, tuple[str, ...]] = {
         "This is free and unencumbered software released into the public domain.",
     ),
     "all-rights": ("All rights reserved, no licence is granted.",),
+    "rights-notice": ("All rights reserved.",),
 }
 
 #: Sentence ids that name a licence when they follow each other, and its kind of terms.
@@ -138,10 +139,14 @@ RULES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
     ("CC-BY-ND-4.0", "restricted", ("cc-by-nd-pointer",)),
     ("Unlicense", "permissive", ("unlicense",)),
     ("NONE", "restricted", ("all-rights",)),
+    ("NONE", "restricted", ("rights-notice",)),
 )
 
 #: Each known sentence holds one of these.
-HINT = r"(?i)licen[cs]e|permi(?:ssion|tted)|redistribution|public domain"
+HINT = r"(?i)licen[cs]e|permi(?:ssion|tted)|redistribution|public domain|rights[^a-z0-9]+reserved"
+
+#: Reserved rights ahead of a licence belong to its copyright line and refuse nothing.
+COPYRIGHT_LINE = "(?:<rights-notice>)+(?=<(?!all-rights|rights-notice))"
 
 FRAGMENT_END = r"\R|(?<=[.!?;:])\s+"
 
@@ -191,8 +196,9 @@ def _apply_rules(ids: Column) -> Column:
             for name, terms, sequence in sorted(RULES, key=lambda r: -len(r[2]))
         )
     )
+    joined = F.array_join(F.transform(ids, lambda x: F.concat(F.lit("<"), x, F.lit(">"))), "")
     start = F.struct(
-        F.array_join(F.transform(ids, lambda x: F.concat(F.lit("<"), x, F.lit(">"))), "").alias("rest"),
+        F.regexp_replace(joined, COPYRIGHT_LINE, "").alias("rest"),
         F.array().cast("array<string>").alias("licences"),
         F.array().cast("array<string>").alias("terms"),
     )

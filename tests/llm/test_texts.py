@@ -35,6 +35,19 @@ def test_licences_follow_ordered_rules(spark):
     assert licences.recognise_licences(rows(spark, []).where("false")).count() == 0
 
 
+def test_reserved_rights_grant_no_licence(spark):
+    bsd = " ".join(licences.SENTENCES[x][0] for x in ("bsd-grant", "bsd-source", "bsd-binary"))
+    docs = rows(spark, [
+        "Some prose.\nAll rights reserved.", "ALL RIGHTS\nRESERVED", f"Copyright 2020 A. Writer. All rights reserved.\n{bsd}",
+        "Released under the MIT License.\nAll rights reserved.", "Rights were reserved.",
+    ])
+    found = {r.doc_id: (r.licences, r.terms, r.incomplete) for r in licences.recognise_licences(docs).collect()}
+    assert found[0] == found[1] == (["NONE"], ["restricted"], False)
+    assert found[2] == (["BSD-2-Clause"], ["permissive"], False)
+    assert found[3] == (["MIT", "NONE"], ["permissive", "restricted"], False)
+    assert found[4] == ([], [], False)
+
+
 def test_every_licence_sentence_has_a_hint():
     hint = re.compile(licences.HINT)
     texts = [t for name, group in licences.SENTENCES.items() for t in group if name != "apache-compliance"]
