@@ -1,13 +1,16 @@
 """Near-duplicate vectors by hierarchical navigable small-world graphs.
 
-The vectors are dealt over shards.  Each shard builds its own graph in layers:
-every sixteenth vector is also in the layer above, whose links are long.  A
-search descends from the top and keeps a beam of the best vectors met at the
-bottom.  Every vector is searched for in every shard.  A beam whose worst entry
-is still similar enough may have missed others and is doubled; beside that, a
-part of the searches is audited against all vectors of the shard, and all
-beams are doubled until the audit finds the wanted share.  Links are verified
-in double precision, and their components are joined.
+Equal vectors count as one with a number of copies.  The distinct ones are
+dealt over shards.  Each shard builds its own graph in layers: every sixteenth
+vector is also in the layer above, whose links are long.  A search descends
+from the top and keeps a beam of the best vectors met at the bottom; vectors to
+which no links lead are compared one by one.  Every vector is searched for in
+every shard.  A beam whose worst entry is still similar enough may have missed
+others and is doubled; beside that, a part of the searches is audited against
+all vectors of the shard, and all beams are doubled until the audit finds the
+wanted share.  Searches that would need a beam almost as wide as the shard are
+replaced by a comparison with all of it.  Links are verified in double
+precision, and their components are joined.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from catalogkit.operators.graph import star_forest
 LINKS = 12  # of a new vector; later ones may add as many again
 STEP = 16  # size of a layer against the one above
 AUDITED = 64  # searches of a block that are held against all vectors of the shard
+WIDEST = 8  # a beam of more than one in so many vectors costs more than comparing all
+PARTS = 64  # over which the copies of one vector are dealt
 
 
 def _spread_links(vectors: np.ndarray, of: np.ndarray, found: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
@@ -151,29 +156,47 @@ class SmallWorld:
         entry = self._descend(queries, self.layers[:-1])
         return search_layer(self.vectors, self.layers[-1], queries, entry, min(beam, len(self.vectors)))
 
+    def unreached(self) -> np.ndarray:
+        """The vectors to which no path of links leads; in a crowd of almost equal ones there are many."""
+        links = self.layers[-1]
+        met = np.zeros(len(links), bool)
+        reached = np.arange(min(1, len(links)))
+        while len(reached):
+            met[reached] = True
+            near = np.unique(links[reached])
+            near = near[near >= 0]
+            reached = near[~met[near]]
+        return np.flatnonzero(~met)
+
     def within(self, queries: np.ndarray, least: float, recall: float) -> Iterator[tuple[int, np.ndarray]]:
-        """For each query, the vectors found with at least this score; beams widen until audits pass."""
+        """For each query, the vectors found with at least this score.
+
+        Beams widen until audits pass; what is still open when they reach their
+        widest is compared with every vector.
+        """
         beam, size = 32, len(self.vectors)
         audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
         truth = (queries[audited] @ self.vectors.T >= least).sum(1)
+        apart = self.unreached()
         found: list[np.ndarray] = [np.zeros(0, int)] * len(queries)
         left = np.arange(len(queries))
-        while True:
+        while len(left) and beam * WIDEST <= size:
             again = []
             for at in range(0, len(left), 256):
                 some = left[at : at + 256]
                 ids, scores = self.search(queries[some], beam)
-                for q, i, s in zip(some, ids, scores, strict=True):
-                    found[q] = i[(s >= least) & (i >= 0)]
+                beside = queries[some] @ self.vectors[apart].T >= least
+                for q, i, s, b in zip(some, ids, scores, beside, strict=True):
+                    found[q] = np.union1d(i[(s >= least) & (i >= 0)], apart[b])
                 again.append(some[scores[:, -1] >= least])
-            left = np.concatenate(again) if again else left[:0]
-            if beam >= size:
-                break
+            left = np.concatenate(again)
             beam *= 2
-            if not len(left):
-                if sum(len(found[q]) for q in audited) >= recall * truth.sum():
-                    break
+            if not len(left) and sum(len(found[q]) for q in audited) < recall * truth.sum():
                 left = np.arange(len(queries))
+        for at in range(0, len(left), 256):
+            some = left[at : at + 256]
+            for q, near in zip(some, queries[some] @ self.vectors.T >= least, strict=True):
+                found[q] = np.flatnonzero(near)
         yield from enumerate(found)
 
 
@@ -215,31 +238,40 @@ def link_vectors(
         .groupBy("vec_id").agg(F.min("embedding").cast("array<double>").alias("v")),
         "vectors",
     )
-    blocks = max(1, -(-rows.count() // block))
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(PARTS))
+    distinct = stored(
+        rows.groupBy("v").agg(
+            F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.collect_set(part).alias("parts")
+        ),
+        "distinct-vectors",
+    )
+    blocks = max(1, -(-distinct.count() // block))
     mixed = F.xxhash64("vec_id")
 
-    def normal(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def normal(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         frame = frame.sort_values("vec_id").sample(frac=1, random_state=1)
         raw = np.array(frame["v"].tolist(), np.float64)
         raw /= np.abs(raw).max(1, keepdims=True)
-        return frame["vec_id"].to_numpy(np.int64), raw / np.linalg.norm(raw, axis=1, keepdims=True)
+        unit = raw / np.linalg.norm(raw, axis=1, keepdims=True)
+        return frame["vec_id"].to_numpy(np.int64), frame["copies"].to_numpy(np.int64), unit
 
     def graph(frame: pd.DataFrame) -> pd.DataFrame:
-        ids, exact = normal(frame)
+        ids, copies, exact = normal(frame)
         layers = SmallWorld(exact.astype(np.float32)).layers
         return pd.DataFrame({
-            "shard": [int(frame["shard"].iloc[0])], "ids": [ids.tobytes()], "exact": [exact.tobytes()],
-            "layers": [[x.tobytes() for x in layers]],
+            "shard": [int(frame["shard"].iloc[0])], "ids": [ids.tobytes()], "copies": [copies.tobytes()],
+            "exact": [exact.tobytes()], "layers": [[x.tobytes() for x in layers]],
         })
 
     def packed(frame: pd.DataFrame) -> pd.DataFrame:
-        ids, exact = normal(frame)
+        ids, _, exact = normal(frame)
         return pd.DataFrame({"block": [int(frame["block"].iloc[0])], "q_ids": [ids.tobytes()], "q": [exact.tobytes()]})
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 ids, q_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.q_ids, np.int64)
+                copies = np.frombuffer(row.copies, np.int64)
                 exact = np.frombuffer(row.exact).reshape(len(ids), -1)
                 queries = np.frombuffer(row.q).reshape(len(q_ids), -1)
                 layers = [np.frombuffer(x, np.int32).reshape(-1, 2 * LINKS) for x in row.layers]
@@ -248,7 +280,7 @@ def link_vectors(
                 pairs = []
                 for q, near in world.within(queries.astype(np.float32), least - 1e-5, recall):
                     near = near[(exact[near] @ queries[q] >= least) & (ids[near] != q_ids[q])]
-                    counts[q] = len(near)
+                    counts[q] = copies[near].sum()
                     pairs.append(np.stack([np.full(len(near), q_ids[q]), ids[near]], 1))
                     if q % 256 == 255:
                         forest, pairs = _forest(np.concatenate([forest, *pairs])), []
@@ -260,11 +292,11 @@ def link_vectors(
                     "n": np.concatenate([counts[some], np.zeros(len(forest), np.int64)]),
                 })
 
-    graphs = rows.withColumn("shard", F.pmod(mixed, F.lit(shards)).cast("int")).groupBy("shard").applyInPandas(
-        graph, "shard int, ids binary, exact binary, layers array<binary>"
+    graphs = distinct.drop("parts").withColumn("shard", F.pmod(mixed, F.lit(shards)).cast("int")).groupBy("shard").applyInPandas(
+        graph, "shard int, ids binary, copies binary, exact binary, layers array<binary>"
     )
     queries = (
-        rows.withColumn("block", F.pmod(F.shiftright(mixed, 20), F.lit(blocks)).cast("int"))
+        distinct.drop("parts").withColumn("block", F.pmod(F.shiftright(mixed, 20), F.lit(blocks)).cast("int"))
         .groupBy("block").applyInPandas(packed, "block int, q_ids binary, q binary")
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     )
@@ -275,9 +307,17 @@ def link_vectors(
     )
     counts = met.where("n > 0").groupBy(F.col("src").alias("vec_id")).agg(F.sum("n").alias("n_links"))
     stars = star_forest(met.where("n = 0").select("src", "dst")).select(F.col("a").alias("vec_id"), "b")
-    return vectors.select("vec_id").join(counts, "vec_id", "left").join(stars, "vec_id", "left").select(
+    groups = distinct.join(counts, "vec_id", "left").join(stars, "vec_id", "left").select(
+        "v",
+        F.explode("parts").alias("part"),
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("b", "vec_id").alias("component_id"),
+    )
+    linked = rows.withColumn("part", part).join(groups, ["v", "part"]).drop("v", "part")
+    component = F.coalesce("component_id", "vec_id")
+    return vectors.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("b", "vec_id").alias("component_id"),
-        F.col("b").isNull().alias("kept"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )

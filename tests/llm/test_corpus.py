@@ -88,6 +88,34 @@ def test_vector_links_equal_brute_force(spark):
         assert r.kept == (r.component_id == r.vec_id)
 
 
+def test_links_count_every_copy_of_a_common_vector(spark):
+    draw = np.random.default_rng(2)
+    v = draw.normal(size=(700, 16))
+    v[100:500] = v[0]
+    v[500:520] = v[0] + 0.05 * draw.normal(size=(20, 16))
+    v[600:603] = v[1]
+    v[603:605] = 2 * v[1]
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    want = components(700, [(i, j) for i, j in zip(*np.nonzero(near), strict=True) if i > j])
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = vector_links.link_vectors(table, shards=1).collect()
+    assert len(found) == 700
+    for r in found:
+        assert (r.n_links, r.component_id) == (near[r.vec_id].sum() - 1, want[r.vec_id])
+        assert r.kept == (r.component_id == r.vec_id)
+
+
+def test_crowds_of_almost_equal_vectors_are_found_whole():
+    draw = np.random.default_rng(3)
+    v = draw.normal(size=(900, 16))
+    v[:300] = v[0] * draw.uniform(0.5, 2, (300, 1))
+    v = draw.permutation(v / np.linalg.norm(v, axis=1, keepdims=True)).astype(np.float32)
+    near = v @ v.T >= 0.9
+    found = sum(len(x) for _, x in vector_links.SmallWorld(v).within(v, 0.9, 0.98))
+    assert 0.98 * near.sum() <= found <= near.sum()
+
+
 def test_fingerprints_follow_the_next_document(spark):
     docs = made_documents(spark)
     texts = [r.text or "" for r in docs.orderBy("doc_id").collect()]
