@@ -30,6 +30,8 @@ STEP = 16  # size of a layer against the one above
 AUDITED = 64  # searches of a block that are held against all vectors of the shard
 WIDEST = 8  # a beam of more than one in so many vectors costs more than comparing all
 PARTS = 64  # over which the copies of one vector are dealt
+SHARDS = 6  # at least, for small tables to use several cores
+SHARD_VALUES = 3_200_000  # components in a shard, about: 50,000 vectors of 64
 
 
 def _spread_links(vectors: np.ndarray, of: np.ndarray, found: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
@@ -219,7 +221,7 @@ def _forest(pairs: np.ndarray) -> np.ndarray:
 
 
 def link_vectors(
-    vectors: DataFrame, least: float = 0.9, recall: float = 0.98, shards: int = 6, block: int = 4096
+    vectors: DataFrame, least: float = 0.9, recall: float = 0.98, shards: int | None = None, block: int = 4096
 ) -> DataFrame:
     """Link vectors with a cosine similarity of `least` or more.
 
@@ -227,8 +229,9 @@ def link_vectors(
     null, zero or hold null or non-finite components link with nothing, and so
     do rows without an id.  Returns vec_id, n_links, component_id and kept, one
     row per input row; rows that share an id count as one vector, the first in
-    order of their components.  A shard must fit in a task's memory: about
-    400 bytes a vector of 64 components; `shards` is to grow with the table.
+    order of their components.  A shard must fit in a task's memory; unless
+    `shards` is given, their number grows with the table and its width, so that
+    each holds about SHARD_VALUES components at most.
     """
     usable = F.col("vec_id").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
@@ -245,7 +248,9 @@ def link_vectors(
         ),
         "distinct-vectors",
     )
-    blocks = max(1, -(-distinct.count() // block))
+    size, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
+    blocks = max(1, -(-size // block))
+    shards = shards or max(SHARDS, -(-size * width // SHARD_VALUES))
     mixed = F.xxhash64("vec_id")
 
     def normal(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

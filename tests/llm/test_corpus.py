@@ -106,6 +106,22 @@ def test_links_count_every_copy_of_a_common_vector(spark):
         assert r.kept == (r.component_id == r.vec_id)
 
 
+def test_shards_stay_small_when_the_table_grows(spark, monkeypatch):
+    tables = {}
+
+    def kept(df, label, store=vector_links.stored):
+        tables[label] = store(df, label)
+        return tables[label]
+
+    monkeypatch.setattr(vector_links, "stored", kept)
+    monkeypatch.setattr(vector_links, "SHARD_VALUES", 160, raising=False)
+    v = np.random.default_rng(5).normal(size=(400, 8))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    assert vector_links.link_vectors(table).count() == 400
+    sizes = [len(r.ids) // 8 for r in tables["graphs"].select("ids").collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 40  # 20 on average
+
+
 def test_crowds_of_almost_equal_vectors_are_found_whole():
     draw = np.random.default_rng(3)
     v = draw.normal(size=(900, 16))
