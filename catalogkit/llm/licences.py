@@ -143,7 +143,7 @@ RULES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
 )
 
 #: Each known sentence holds one of these.
-HINT = r"(?i)licen[cs]e|permi(?:ssion|tted)|redistribution|public domain|rights[^a-z0-9]+reserved"
+HINT = r"(?i)licen[cs]e|permi(?:ssion|tted)|redistribution|public[^a-z0-9]+domain|rights[^a-z0-9]+reserved"
 
 #: Reserved rights ahead of a licence belong to its copyright line and refuse nothing.
 COPYRIGHT_LINE = "(?:<rights-notice>)+(?=<(?!all-rights|rights-notice))"
@@ -163,21 +163,23 @@ def _fragments(text: Column) -> Column:
     return F.array_remove(cleaned, "")
 
 
-def _sentence_ids(fragments: Column, wrapped_lines: int) -> Column:
-    """Ids of known sentences, in text order; of several that start at one fragment, the longest."""
-    known = F.create_map(
-        *(F.lit(x) for name, texts in SENTENCES.items() for t in texts for x in (_normalise(t), name))
-    )
-    openings = F.array(*(F.lit(w) for w in sorted(
-        {_normalise(t).split(" ")[0] for texts in SENTENCES.values() for t in texts})))
+def _sentence_ids(fragments: Column) -> Column:
+    """Ids of known sentences, in text order; of several that start at one fragment, the longest.
+
+    A fragment holds a word at least, so a sentence wraps over as many as it has words at most.
+    """
+    names = {_normalise(t): name for name, texts in SENTENCES.items() for t in texts}
+    known = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    sentences = F.array(*(F.lit(f"{t} ") for t in names))
+    most_words = max(len(t.split(" ")) for t in names)
 
     def starting(fragment: Column, at: Column) -> Column:
         runs = F.transform(
-            F.sequence(F.lit(wrapped_lines), F.lit(1), F.lit(-1)),
+            F.sequence(F.lit(most_words), F.lit(1), F.lit(-1)),
             lambda n: F.try_element_at(known, F.array_join(F.slice(fragments, at + 1, n), " ")),
         )
         return F.when(
-            F.array_contains(openings, F.substring_index(fragment, " ", 1)),
+            F.exists(sentences, lambda s: F.startswith(s, F.concat(fragment, F.lit(" ")))),
             F.get(F.array_compact(runs), F.lit(0)),
         )
 
@@ -217,20 +219,20 @@ def _apply_rules(ids: Column) -> Column:
     return F.aggregate(rules, start, step)
 
 
-def recognise_licences(docs: DataFrame, wrapped_lines: int = 12) -> DataFrame:
+def recognise_licences(docs: DataFrame) -> DataFrame:
     """The licences that each document names or quotes, one row per input row.
 
     Returns doc_id; sentence_ids, the known sentences in text order; licences
     and terms, sorted and distinct; incomplete, true when a known sentence fits
-    no rule.  A null or empty text has empty arrays.  `wrapped_lines` is the
-    number of lines over which one sentence may be wrapped.  Other columns of
-    `docs` are ignored; repeated rows each keep their row.
+    no rule.  A null or empty text has empty arrays.  A sentence may be wrapped
+    over any number of lines.  Other columns of `docs` are ignored; repeated
+    rows each keep their row.
     """
     empty = F.array().cast("array<string>")
     text = text_or_empty()
     found = docs.select("doc_id", F.when(text.rlike(HINT), text).alias("_text")).select(
         "doc_id", _fragments(F.col("_text")).alias("_fragments")
-    ).select("doc_id", _sentence_ids(F.col("_fragments"), wrapped_lines).alias("sentence_ids"))
+    ).select("doc_id", _sentence_ids(F.col("_fragments")).alias("sentence_ids"))
     matched = found.select("doc_id", "sentence_ids", _apply_rules(F.col("sentence_ids")).alias("_m"))
     return matched.select(
         "doc_id",

@@ -48,6 +48,13 @@ def test_reserved_rights_grant_no_licence(spark):
     assert found[4] == ([], [], False)
 
 
+def test_licences_wrapped_at_every_word(spark):
+    texts = [" ".join(licences.SENTENCES[x][0] for x in ids) for ids in (("mit-grant", "mit-notice"), ("unlicense",))]
+    docs = rows(spark, [re.sub(" ", "\n", t) for t in texts] + [re.sub(r"(.{25}\S*) ", r"\1\n", texts[0])])
+    found = {r.doc_id: r.licences for r in licences.recognise_licences(docs).collect()}
+    assert found == {0: ["MIT"], 1: ["Unlicense"], 2: ["MIT"]}
+
+
 def test_every_licence_sentence_has_a_hint():
     hint = re.compile(licences.HINT)
     texts = [t for name, group in licences.SENTENCES.items() for t in group if name != "apache-compliance"]
