@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from catalogkit.llm import (
     byte_pairs,
     fingerprints,
+    languages,
     licences,
     packing,
     private_data,
@@ -82,3 +83,9 @@ def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     left = repeated_passages.remove_repeats(documents(spark, root))
     kept = F.array_join(words(F.col("text")), " ")
     return left.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def languages_job(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learnt from documents of other folds."""
+    docs = documents(spark, root)
+    return languages.identify_languages(docs, languages.learn_languages(docs))
