@@ -160,9 +160,15 @@ def learning_sample(docs: DataFrame, per_language: int, characters: int) -> Data
     usable = docs.where(
         (fold_remainder(F.col("doc_id"), FOLDS) != HELD_OUT) & F.col("lang").isNotNull() & (F.col("text") != "")
     )
+    # A share of each language's documents, about twice as many as wanted, so that the
+    # rows to be sorted stay few however large the table is.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    shares = usable.groupBy("lang").agg((F.lit(2_000_000 * per_language) / F.count("*")).alias("_share"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "_size")
     chosen = (
         usable.select("lang", "doc_id", F.char_length("text").alias("_size"))
+        .join(shares, "lang")
+        .where(draw < F.col("_share"))
         .withColumn("_nth", F.row_number().over(order))
         .where(F.col("_nth") <= per_language)
         .withColumn("_before", F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)))
