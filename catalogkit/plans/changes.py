@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from catalogkit.operators import changes as CH
 from catalogkit.sources.tables import fresh_folder, read_table, stream_source, write_result
 from catalogkit.streaming.change_table import (
+    compact_change_table,
     create_change_table,
     merge_into_change_table,
     read_change_table,
@@ -23,16 +24,28 @@ def _changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_catalog_changes_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Merge catalog_changes into a change table started from product_catalog; return the table.
+    """Merge catalog_changes into the change table `table` and return it.
 
-    `table` names an existing change table to merge into; without one, a new
-    table is started in the work folder.
+    Without `table`, a new one is started from product_catalog in the work
+    folder.  `current_root` gives the folder in which other jobs find the
+    merged product_catalog.
     """
+    if table is None:
+        table = fresh_folder(spark, "catalog")
+        create_change_table(spark, _catalog(spark, root), table, _changes(spark, root))
+    else:
+        merge_into_change_table(spark, table, _changes(spark, root))
+        compact_change_table(spark, table)
+    return read_change_table(spark, table)
+
+
+def compact_change_table_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge catalog_changes into a change table, fold them into its next version and return that."""
     if table is None:
         table = fresh_folder(spark, "catalog")
         create_change_table(spark, _catalog(spark, root), table)
     merge_into_change_table(spark, table, _changes(spark, root))
-    return read_change_table(spark, table)
+    return compact_change_table(spark, table)
 
 
 def catalog_change_history_job(
@@ -57,6 +70,7 @@ def catalog_changes_stream_merge_job(
     checkpoint = checkpoint or fresh_folder(spark, "change-stream")
     query = start_change_merge(spark, stream_source(spark, root, "catalog_changes"), table, checkpoint)
     query.awaitTermination()
+    compact_change_table(spark, table)
     return read_change_table(spark, table)
 
 
@@ -95,6 +109,10 @@ FROM product_catalog p FULL OUTER JOIN w ON p.product_id = w.product_id
 """
 )
 
+COMPACT_CHANGE_TABLE_SQL = APPLY_CATALOG_CHANGES_SQL.replace(
+    "coalesce(p.reviews, []) AS reviews", "coalesce(p.reviews, []) AS reviews, w.changed_at, w.change_id"
+)
+
 CATALOG_CHANGE_HISTORY_SQL = """
 WITH ch AS (SELECT DISTINCT * FROM catalog_changes WHERE change_type IN ('insert', 'update', 'discontinue')),
 v AS (

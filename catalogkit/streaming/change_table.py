@@ -1,86 +1,107 @@
-"""A catalog table that receives change merges, stored as a base plus appended images.
+"""A catalog table that receives change merges for as long as one likes.
 
 Layout under the table folder::
 
-    base/    canonical rows plus applied_at, applied_change_id (written once)
-    images/  product images produced by merges, only ever appended
+    version=0/product_catalog.parquet   the catalog, with what each product applied last
+    version=0/changes.parquet           changes merged since, only ever appended
+    version=0/_COMPLETE                 marks a version that readers may use
+    version=1/...
 
-The current table is, per product, the stored row that applied the newest
-change.  A merge reads that state for the products its changes touch, keeps
-only changes newer than what each product already applied, and appends the
-resulting images.  Appending never rewrites existing files, so a merge that
-is interrupted and run again, or a change delivered twice, leaves the same
-table: a repeated image is identical to the one already stored and loses
-nothing in the per-product choice.
+A merge appends the latest change of each product in its batch; it reads nothing
+of the table.  A reader joins the newest appended change of each product to the
+catalog, so that order of arrival, repeated deliveries and batches run twice make
+no difference.  Compaction writes the result as the catalog of the next version,
+which starts without appended changes.  Readers take the newest complete version;
+those that still read the one before are not disturbed, as nothing is deleted.
+
+One writer at a time merges or compacts: a change appended to a version while its
+successor is being written would be left behind.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogkit.operators.changes import merge_changes, newest_per_product, with_applied
+from catalogkit.operators.changes import latest_changes, merge_changes, with_applied
 from catalogkit.schema import CANONICAL_COLUMNS
-from catalogkit.sources.tables import work_root
-
+from catalogkit.sources.tables import table_path
 
-def _base(path: str) -> str:
-    return f"{path.rstrip('/')}/base"
+COMPLETE = "_COMPLETE"
 
 
-def _images(path: str) -> str:
-    return f"{path.rstrip('/')}/images"
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of all versions, complete or not."""
+    files, target = _file_system(spark, path)
+    names = [f.getPath().getName() for f in files.listStatus(target)] if files.exists(target) else []
+    return sorted(int(m[1]) for m in map(re.compile(r"version=(\d+)").fullmatch, names) if m)
+
 
+def current_root(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version, from which any catalog job can read `product_catalog`.
 
-def create_change_table(spark: SparkSession, catalog: DataFrame, path: str) -> None:
-    """Start a change table at `path` from a canonical catalog."""
-    with_applied(catalog).write.mode("errorifexists").parquet(_base(path))
+    That table holds all changes up to the last compaction.
+    """
+    for version in reversed(_versions(spark, path)):
+        root = f"{path.rstrip('/')}/version={version}"
+        if _exists(spark, f"{root}/{COMPLETE}"):
+            return root
+    raise FileNotFoundError(f"no complete version of a change table at {path}")
 
 
-def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.parquet(_base(path))
-    if _exists(spark, _images(path)):
-        rows = rows.unionByName(spark.read.parquet(_images(path)))
-    return rows
+def _write_version(spark: SparkSession, rows: DataFrame, path: str, version: int) -> None:
+    root = f"{path.rstrip('/')}/version={version}"
+    rows.write.mode("errorifexists").parquet(table_path(root, "product_catalog"))
+    files, marker = _file_system(spark, f"{root}/{COMPLETE}")
+    files.create(marker, False).close()
+
+
+def create_change_table(
+    spark: SparkSession, catalog: DataFrame, path: str, changes: DataFrame | None = None
+) -> None:
+    """Start a change table at `path` from a canonical catalog, with `changes` already merged if given."""
+    if _versions(spark, path):
+        raise FileExistsError(f"there is a change table at {path}")
+    rows = with_applied(catalog)
+    _write_version(spark, merge_changes(rows, changes) if changes is not None else rows, path, 0)
+
+
+def merge_into_change_table(spark: SparkSession, path: str, changes: DataFrame) -> None:
+    """Merge a batch of changes into the table at `path`."""
+    latest_changes(changes).write.mode("append").parquet(table_path(current_root(spark, path), "changes"))
 
 
 def read_change_table(spark: SparkSession, path: str, applied: bool = False) -> DataFrame:
-    """The current table: per product the row that applied the newest change."""
-    current = newest_per_product(_stored_rows(spark, path))
-    return current if applied else current.select(*CANONICAL_COLUMNS)
-
-
-def merge_into_change_table(spark: SparkSession, path: str, changes: DataFrame) -> int:
-    """Merge a batch of changes into the table at `path`; returns the number of images appended."""
-    touched = changes.select("product_id").distinct()
-    state = newest_per_product(_stored_rows(spark, path).join(touched, "product_id", "left_semi"))
-    merged = merge_changes(state, changes)
-    before = state.select(
-        "product_id",
-        F.col("applied_at").alias("was_at"),
-        F.col("applied_change_id").alias("was_id"),
-    )
-    images = (
-        merged.join(before, "product_id", "left")
-        .where(
-            F.col("applied_at").isNotNull()
-            & ~(
-                F.col("applied_at").eqNullSafe(F.col("was_at"))
-                & F.col("applied_change_id").eqNullSafe(F.col("was_id"))
-            )
-        )
-        .select(*CANONICAL_COLUMNS, "applied_at", "applied_change_id")
+    """The current table; with `applied` also the change that decided each product, and `listed`."""
+    root = current_root(spark, path)
+    rows = spark.read.parquet(table_path(root, "product_catalog"))
+    if _exists(spark, table_path(root, "changes")):
+        rows = merge_changes(rows, spark.read.parquet(table_path(root, "changes")))
+    return rows if applied else rows.select(*CANONICAL_COLUMNS)
+
+
+def compact_change_table(spark: SparkSession, path: str) -> DataFrame:
+    """Fold all merged changes into the catalog of a new version, and return it.
+
+    Columns: the canonical ones, and changed_at and change_id of the change that
+    decided the product, null if none did.  A table without appended changes
+    stays as it is.
+    """
+    if _exists(spark, table_path(current_root(spark, path), "changes")):
+        # An interrupted compaction leaves an incomplete version; its number is not used again.
+        _write_version(spark, read_change_table(spark, path, applied=True), path, _versions(spark, path)[-1] + 1)
+    return read_change_table(spark, path, applied=True).select(
+        *CANONICAL_COLUMNS, F.col("applied_at").alias("changed_at"), F.col("applied_change_id").alias("change_id")
     )
-    work_root(spark)
-    images = images.checkpoint(eager=True)
-    n = images.count()
-    if n:
-        images.write.mode("append").parquet(_images(path))
-    return n

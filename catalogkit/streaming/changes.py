@@ -2,9 +2,10 @@
 
 The feed is read with Structured Streaming's file source, in arrival order
 (file order), and each micro-batch is merged with `merge_into_change_table`.
-The streaming checkpoint records which files were consumed; the table's
-applied-change columns make every merge idempotent, so a batch replayed after
-a stop, or a change delivered twice, changes nothing.
+The streaming checkpoint records which files were consumed; a merge run twice
+changes nothing, so a batch replayed after a stop, or a change delivered twice,
+does no harm.  The table is compacted every so many batches, which keeps reads
+of a long-running merge fast.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from catalogkit.schema import CATALOG_CHANGES_SCHEMA
-from catalogkit.streaming.change_table import merge_into_change_table
+from catalogkit.streaming.change_table import compact_change_table, merge_into_change_table
 
 
 def start_change_merge(
@@ -23,6 +24,7 @@ def start_change_merge(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Start merging the change files under `changes_source` into the table at `table_path`."""
     reader = spark.readStream.schema(CATALOG_CHANGES_SCHEMA)
@@ -32,6 +34,8 @@ def start_change_merge(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         merge_into_change_table(batch.sparkSession, table_path, batch)
+        if (batch_id + 1) % compact_every == 0:
+            compact_change_table(batch.sparkSession, table_path)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

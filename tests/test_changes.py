@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -6,8 +7,16 @@ from pyspark.sql import functions as F
 
 from catalogkit.operators.changes import apply_catalog_changes
 from catalogkit.plans import changes as J
+from catalogkit.plans.search import search_title_job
+from catalogkit.schema import CANONICAL_SCHEMA, CATALOG_CHANGES_SCHEMA
 from catalogkit.sources.tables import read_table
-from catalogkit.streaming.change_table import create_change_table, read_change_table
+from catalogkit.streaming.change_table import (
+    compact_change_table,
+    create_change_table,
+    current_root,
+    merge_into_change_table,
+    read_change_table,
+)
 from catalogkit.streaming.changes import start_change_merge
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, spark_rows
@@ -17,6 +26,7 @@ CASES = [
     (J.catalog_change_history_job, J.CATALOG_CHANGE_HISTORY_SQL),
     (J.salesrank_movers_job, J.SALESRANK_MOVERS_SQL),
     (J.catalog_changes_stream_merge_job, J.APPLY_CATALOG_CHANGES_SQL),
+    (J.compact_change_table_job, J.COMPACT_CHANGE_TABLE_SQL),
 ]
 
 
@@ -61,6 +71,79 @@ def test_stream_in_pieces_with_restart_equals_batch_merge(spark, scratch_dir):
     while len([p for p in q.recentProgress if p["numInputRows"] > 0]) < 3:
         q.awaitTermination(0.5)
     q.stop()
-    q = start_change_merge(spark, source + "/*", table, checkpoint, max_files_per_trigger=2)
+    q = start_change_merge(spark, source + "/*", table, checkpoint, max_files_per_trigger=1, compact_every=3)
     q.awaitTermination()
     assert spark_rows(read_change_table(spark, table)) == want
+
+
+# A catalog of two products and changes to them and to a third, made up for the tests.
+
+
+def made_catalog(spark):
+    rows = [(i, asin, f"title {i}", "Book", i, [], [], (1, 1, 5.0), [(dt.date(2001, 1, 1), "c", 5, 0, 0)])
+            for i, asin in ((1, "A1"), (2, "A2"))]
+    return spark.createDataFrame(rows, CANONICAL_SCHEMA)
+
+
+def made_changes(spark, changes):
+    """(change_id, product_id, asin, day) each; the title tells the change."""
+    rows = []
+    for change_id, product_id, asin, day in changes:
+        at = dt.datetime(2006, 1, day)
+        values = {"change_id": change_id, "product_id": product_id, "asin": asin, "change_type": "update",
+                  "changed_at": at, "received_at": at, "title": f"river {change_id}"}
+        rows.append(tuple(values.get(name) for name in CATALOG_CHANGES_SCHEMA.names))
+    return spark.createDataFrame(rows, CATALOG_CHANGES_SCHEMA)
+
+
+BATCHES = [
+    [(10, 3, "OLD", 5), (11, 1, "OTHER", 5)],
+    [(12, 3, "NEW", 9), (13, 2, "OTHER", 2)],
+    [(14, 3, "LATE", 7), (11, 1, "OTHER", 5), (15, 1, "OTHER", 4)],
+]
+
+
+@pytest.mark.parametrize("compacted", [(), (0,), (0, 1, 2), (1, 2)])
+def test_merges_in_parts_end_alike_whenever_compacted(spark, scratch_dir, compacted):
+    catalog, everything = made_catalog(spark), made_changes(spark, sum(BATCHES, []))
+    want = spark_rows(apply_catalog_changes(catalog, everything))
+    create_change_table(spark, catalog, scratch_dir)
+    for i, batch in enumerate(BATCHES):
+        merge_into_change_table(spark, scratch_dir, made_changes(spark, batch))
+        if i in compacted:
+            before = spark_rows(read_change_table(spark, scratch_dir))
+            first = spark_rows(compact_change_table(spark, scratch_dir))
+            assert spark_rows(compact_change_table(spark, scratch_dir)) == first
+            assert spark_rows(read_change_table(spark, scratch_dir)) == before
+    assert spark_rows(read_change_table(spark, scratch_dir)) == want
+    asins = {r.product_id: r.asin for r in read_change_table(spark, scratch_dir).collect()}
+    assert asins == {1: "A1", 2: "A2", 3: "NEW"}  # listed products keep theirs, others follow the last change
+    decided = {r.product_id: r.change_id for r in compact_change_table(spark, scratch_dir).collect()}
+    assert decided == {1: 11, 2: 13, 3: 12}
+
+
+def test_searches_read_the_merged_table(spark, scratch_dir):
+    create_change_table(spark, made_catalog(spark), scratch_dir)
+    merge_into_change_table(spark, scratch_dir, made_changes(spark, BATCHES[0]))
+    assert search_title_job(spark, current_root(spark, scratch_dir), "river").count() == 0
+    compact_change_table(spark, scratch_dir)
+    found = search_title_job(spark, current_root(spark, scratch_dir), "river")
+    assert {r.title for r in found.collect()} == {"river 10", "river 11"}
+
+
+def test_readers_pass_over_an_interrupted_compaction(spark, scratch_dir):
+    create_change_table(spark, made_catalog(spark), scratch_dir)
+    merge_into_change_table(spark, scratch_dir, made_changes(spark, BATCHES[0]))
+    want = spark_rows(read_change_table(spark, scratch_dir))
+    made_catalog(spark).write.parquet(f"{scratch_dir}/version=1/product_catalog.parquet")  # never completed
+    assert spark_rows(read_change_table(spark, scratch_dir)) == want
+    compact_change_table(spark, scratch_dir)
+    assert current_root(spark, scratch_dir).endswith("version=2")
+    assert spark_rows(read_change_table(spark, scratch_dir)) == want
+
+
+def test_a_merge_reads_nothing_of_the_table(spark, scratch_dir):
+    create_change_table(spark, made_catalog(spark), scratch_dir)
+    os.rename(f"{scratch_dir}/version=0/product_catalog.parquet", f"{scratch_dir}/aside")
+    merge_into_change_table(spark, scratch_dir, made_changes(spark, BATCHES[0]))
+    assert os.listdir(f"{scratch_dir}/version=0/changes.parquet")
