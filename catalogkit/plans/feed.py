@@ -76,9 +76,9 @@ def feed_running_ratings_job(
 def feed_merge_into_catalog_job(
     spark: SparkSession, root: str, folder: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """The catalog table that each micro-batch has merged its valid reviews into."""
+    """The catalog table with the valid reviews of every micro-batch merged into it."""
     folder = _run(spark, root, ("reviews",), folder, checkpoint)
-    return S.read_merged_catalog(spark, folder, _catalog(spark, root))
+    return S.publish_catalog(spark, folder, _catalog(spark, root))
 
 
 def feed_late_arrivals_job(

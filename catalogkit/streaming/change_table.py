@@ -1,18 +1,15 @@
 """A catalog table that receives change merges for as long as one likes.
 
-Layout under the table folder::
+Each version of the table (see `versions`) holds::
 
-    version=0/product_catalog.parquet   the catalog, with what each product applied last
-    version=0/changes.parquet           changes merged since, only ever appended
-    version=0/_COMPLETE                 marks a version that readers may use
-    version=1/...
+    product_catalog.parquet   the catalog, with what each product applied last
+    changes.parquet           changes merged since, only ever appended
 
 A merge appends the latest change of each product in its batch; it reads nothing
 of the table.  A reader joins the newest appended change of each product to the
 catalog, so that order of arrival, repeated deliveries and batches run twice make
 no difference.  Compaction writes the result as the catalog of the next version,
-which starts without appended changes.  Readers take the newest complete version;
-those that still read the one before are not disturbed, as nothing is deleted.
+which starts without appended changes.
 
 One writer at a time merges or compacts: a change appended to a version while its
 successor is being written would be left behind.
@@ -20,62 +17,32 @@ successor is being written would be left behind.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogkit.operators.changes import latest_changes, merge_changes, with_applied
 from catalogkit.schema import CANONICAL_COLUMNS
 from catalogkit.sources.tables import table_path
-
-COMPLETE = "_COMPLETE"
-
-
-def _file_system(spark: SparkSession, path: str):
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    files, target = _file_system(spark, path)
-    return files.exists(target)
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of all versions, complete or not."""
-    files, target = _file_system(spark, path)
-    names = [f.getPath().getName() for f in files.listStatus(target)] if files.exists(target) else []
-    return sorted(int(m[1]) for m in map(re.compile(r"version=(\d+)").fullmatch, names) if m)
+from catalogkit.streaming.versions import exists, newest_version, write_version
 
 
 def current_root(spark: SparkSession, path: str) -> str:
-    """The folder of the newest complete version, from which any catalog job can read `product_catalog`.
-
-    That table holds all changes up to the last compaction.
-    """
-    for version in reversed(_versions(spark, path)):
-        root = f"{path.rstrip('/')}/version={version}"
-        if _exists(spark, f"{root}/{COMPLETE}"):
-            return root
-    raise FileNotFoundError(f"no complete version of a change table at {path}")
-
-
-def _write_version(spark: SparkSession, rows: DataFrame, path: str, version: int) -> None:
-    root = f"{path.rstrip('/')}/version={version}"
-    rows.write.mode("errorifexists").parquet(table_path(root, "product_catalog"))
-    files, marker = _file_system(spark, f"{root}/{COMPLETE}")
-    files.create(marker, False).close()
+    """The folder in which other jobs find `product_catalog`, with all changes up to the last compaction."""
+    root = newest_version(spark, path)
+    if root is None:
+        raise FileNotFoundError(f"no change table at {path}")
+    return root
 
 
 def create_change_table(
     spark: SparkSession, catalog: DataFrame, path: str, changes: DataFrame | None = None
 ) -> None:
     """Start a change table at `path` from a canonical catalog, with `changes` already merged if given."""
-    if _versions(spark, path):
+    if newest_version(spark, path):
         raise FileExistsError(f"there is a change table at {path}")
     rows = with_applied(catalog)
-    _write_version(spark, merge_changes(rows, changes) if changes is not None else rows, path, 0)
+    rows = merge_changes(rows, changes) if changes is not None else rows
+    write_version(spark, path, {"product_catalog": rows})
 
 
 def merge_into_change_table(spark: SparkSession, path: str, changes: DataFrame) -> None:
@@ -87,7 +54,7 @@ def read_change_table(spark: SparkSession, path: str, applied: bool = False) ->
     """The current table; with `applied` also the change that decided each product, and `listed`."""
     root = current_root(spark, path)
     rows = spark.read.parquet(table_path(root, "product_catalog"))
-    if _exists(spark, table_path(root, "changes")):
+    if exists(spark, table_path(root, "changes")):
         rows = merge_changes(rows, spark.read.parquet(table_path(root, "changes")))
     return rows if applied else rows.select(*CANONICAL_COLUMNS)
 
@@ -99,9 +66,8 @@ def compact_change_table(spark: SparkSession, path: str) -> DataFrame:
     decided the product, null if none did.  A table without appended changes
     stays as it is.
     """
-    if _exists(spark, table_path(current_root(spark, path), "changes")):
-        # An interrupted compaction leaves an incomplete version; its number is not used again.
-        _write_version(spark, read_change_table(spark, path, applied=True), path, _versions(spark, path)[-1] + 1)
+    if exists(spark, table_path(current_root(spark, path), "changes")):
+        write_version(spark, path, {"product_catalog": read_change_table(spark, path, applied=True)})
     return read_change_table(spark, path, applied=True).select(
         *CANONICAL_COLUMNS, F.col("applied_at").alias("changed_at"), F.col("applied_change_id").alias("change_id")
     )

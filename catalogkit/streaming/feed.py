@@ -21,8 +21,8 @@ Tables under the pipeline folder:
     ratings/     the figures of each product whose valid events changed in the
                  batch; the latest row of a product holds.
     reviews/     catalog review elements gained (1) and lost (-1) in the batch.
-    catalog/     product_catalog.parquet, the catalog with all valid reviews so
-                 far, in buckets; those with new reviews are rewritten.
+    catalog/     versions of product_catalog with all valid reviews up to a batch;
+                 readers add those of later batches.
     daily/       per-batch (asin, day) changes from in-time events.
     daily_final/ (asin, day) counts of every day no more events can count for:
                  the stream's latest arrival has passed the end of the day plus
@@ -45,15 +45,13 @@ from pyspark.sql.streaming import StreamingQuery
 from catalogkit.functions.timeutil import MICROS_PER_HOUR, day_end, utc_date, utc_hour
 from catalogkit.operators import feed as FD
 from catalogkit.schema import CANONICAL_COLUMNS, REVIEW_FEED_SCHEMA
-from catalogkit.sources.tables import table_path, work_root
+from catalogkit.sources.tables import read_table, work_root
+from catalogkit.streaming.versions import exists, newest_version, write_version
 
 OUTPUTS = ("events", "quarantine", "ratings", "reviews", "daily", "hourly")
 DAILY_ALLOWANCE_HOURS = 48
 HOURLY_ALLOWANCE_HOURS = 2
 
-#: Parts of the merged catalog that are rewritten on their own; fixed for the life of a pipeline folder.
-CATALOG_BUCKETS = 32
-
 #: The columns of tables that may be read before they hold rows.
 COLUMNS = {
     "events": "event_id bigint, asin string, customer_id string, rating int, votes int, helpful int, "
@@ -61,7 +59,7 @@ COLUMNS = {
     "quarantine": "event_id bigint, asin string, customer_id string, received_at timestamp, reason string",
     "ratings": "asin string, reviews bigint, rating_sum bigint, last_posted_at timestamp",
     "reviews": "asin string, posted_at timestamp, event_id bigint, r struct<review_date:date,"
-    "customer_id:string,rating:int,votes:int,helpful:int>, sign int, bucket int",
+    "customer_id:string,rating:int,votes:int,helpful:int>, sign int",
     "daily_final": "asin string, day date, reviews bigint, rated bigint, mean_rating double",
     "hourly": "hour timestamp, asin string, reviews bigint",
 }
@@ -71,16 +69,10 @@ def _path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """The table `name` of the pipeline folder, or None while it holds no rows yet."""
     path = _path(folder, name)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return None
     try:
         return spark.read.parquet(path)
@@ -88,12 +80,12 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
         return None
 
 
-def _write(df: DataFrame, folder: str, name: str, batch_id: int, *partitions: str) -> None:
+def _write(df: DataFrame, folder: str, name: str, batch_id: int) -> None:
     (
         df.withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions, "batch")
+        .partitionBy("batch")
         .parquet(_path(folder, name))
     )
 
@@ -159,7 +151,7 @@ def process_batch(
         if "ratings" in outputs:
             _update_ratings(spark, valid, batch_id, folder, catalog)
         if "reviews" in outputs:
-            _merge_into_catalog(spark, valid, batch_id, folder, catalog)
+            _write(FD.review_elements(valid, "sign"), folder, "reviews", batch_id)
     sign = F.col("sign")
     if "daily" in outputs:
         day = utc_date(F.col("posted_at"))
@@ -222,33 +214,6 @@ def _update_ratings(
     _write(rows, folder, "ratings", batch_id)
 
 
-def _merge_into_catalog(
-    spark: SparkSession, valid: DataFrame, batch_id: int, folder: str, catalog: DataFrame
-) -> None:
-    """Rewrite the buckets of the merged catalog whose products gained or lost reviews.
-
-    A bucket is made from the original catalog and all its reviews so far, so
-    that writing it again changes nothing.  The first batch writes all buckets.
-    """
-    bucket = F.pmod(F.xxhash64("asin"), F.lit(CATALOG_BUCKETS)).cast("int")
-    elements = FD.review_elements(valid, "sign").withColumn("bucket", bucket)
-    _write(elements, folder, "reviews", batch_id, "bucket")
-    reviews = _or_empty(spark, folder, "reviews").where(F.col("batch") <= F.lit(batch_id))
-    products = catalog.withColumn("bucket", bucket)
-    if batch_id > 0:
-        touched = [r["bucket"] for r in reviews.where(F.col("batch") == F.lit(batch_id)).select("bucket").distinct().collect()]
-        reviews, products = (df.where(F.col("bucket").isin(touched)) for df in (reviews, products))
-    (
-        FD.merge_reviews(products, _standing(reviews))
-        .withColumn("bucket", bucket)
-        .repartition(CATALOG_BUCKETS, "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path(_path(folder, "catalog"), "product_catalog"))
-    )
-
-
 def _standing(reviews: DataFrame) -> DataFrame:
     """Review elements gained and not lost again."""
     return reviews.groupBy("asin", "posted_at", "event_id", "r").agg(F.sum("sign").alias("n")).where("n > 0").drop("n")
@@ -320,8 +285,13 @@ def start_feed_pipeline(
     outputs=OUTPUTS,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    publish_every: int = 100,
 ) -> StreamingQuery:
-    """Start the pipeline over the review_feed files under `source`."""
+    """Start the pipeline over the review_feed files under `source`.
+
+    With the `reviews` output, the merged catalog is published every
+    `publish_every` batches.
+    """
     reader = spark.readStream.schema(REVIEW_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -329,6 +299,8 @@ def start_feed_pipeline(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch.sparkSession, batch, batch_id, folder, catalog, outputs)
+        if "reviews" in outputs and (batch_id + 1) % publish_every == 0:
+            publish_catalog(batch.sparkSession, folder, catalog)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -360,10 +332,37 @@ def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_merged_catalog(spark: SparkSession, folder: str, catalog: DataFrame) -> DataFrame:
-    """The merged catalog, or `catalog` itself while no batch has come."""
-    path = table_path("catalog", "product_catalog")
-    merged = _read(spark, folder, path)
-    return (catalog if merged is None else merged).select(*CANONICAL_COLUMNS)
+    """The catalog with all valid reviews so far.
+
+    Products reviewed since the last published version are made anew from the
+    original `catalog` and all their reviews; the others are read as published.
+    """
+    reviews, version = _or_empty(spark, folder, "reviews"), newest_version(spark, _path(folder, "catalog"))
+    if version is None:
+        return FD.merge_reviews(catalog, _standing(reviews))
+    upto = read_table(spark, version, "merged").first()["batch"]
+    recent = reviews.where(F.col("batch") > F.lit(upto)).select("asin").distinct()
+    published = read_table(spark, version, "product_catalog").join(recent, "asin", "left_anti")
+    anew = FD.merge_reviews(
+        catalog.join(recent, "asin", "left_semi"), _standing(reviews.join(recent, "asin", "left_semi"))
+    )
+    return published.select(*CANONICAL_COLUMNS).unionByName(anew)
+
+
+def publish_catalog(spark: SparkSession, folder: str, catalog: DataFrame) -> DataFrame:
+    """Write the merged catalog as a new version, a plain product_catalog table, and return it.
+
+    `newest_version` of the pipeline's catalog folder names the folder in which
+    other jobs find it.  Without new batches the last version stands.
+    """
+    path = _path(folder, "catalog")
+    latest = _read(spark, folder, "progress")
+    upto = latest.agg(F.max("batch")).first()[0] if latest is not None else -1
+    version = newest_version(spark, path)
+    if version is None or read_table(spark, version, "merged").first()["batch"] < upto:
+        merged = spark.createDataFrame([(upto,)], "batch long")
+        write_version(spark, path, {"product_catalog": read_merged_catalog(spark, folder, catalog), "merged": merged})
+    return read_table(spark, newest_version(spark, path), "product_catalog")
 
 
 def read_daily_final(spark: SparkSession, folder: str) -> DataFrame:
