@@ -4,12 +4,13 @@ Four kinds are told apart: email addresses, IPv4 addresses, payment card
 numbers and phone numbers.  Spans in a kind's exact format always count.
 Beyond them, deliberately loose patterns propose further spans, which may
 overlap: addresses written out as "name at host dot com", phone numbers
-without a country code, cards with unusual separators.  Boosted trees score
-each candidate from its format and its surroundings, and a threshold per kind,
-set for precision on examples kept out of the fit, selects those to report.
+without a country code, cards with unusual separators, IP addresses of eight
+groups or with their dots in brackets.  Boosted trees score each candidate from
+its format and its surroundings, and a threshold per kind, set for precision on
+texts kept out of the fit, selects those to report.
 
 No table labels personal data, so the trees learn from examples that this
-module composes: values and look-alikes (order numbers, versions, dates,
+module composes: values and look-alikes (order numbers, versions, dates, times,
 amounts) in invented surroundings.
 """
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -51,9 +53,20 @@ LOOSE = (
     ("phone", re.compile(r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])")),
     ("card", re.compile(r"[0-9]{4}(?:[ ._/-]{1,2}[0-9]{3,6}){2,4}")),
     ("card", re.compile(r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])")),
+    ("ip", re.compile(r"(?<![0-9])[0-9]{1,3}(?: ?(?:\[\.\]|\(\.\)|\[dot\]|\(dot\)|dot) ?[0-9]{1,3}){3}(?![0-9])")),
+)
+#: IP addresses of eight groups, some of which "::" can leave out; searched from the second colon on.
+GROUPS = re.compile(
+    r"(?<![0-9A-Za-z:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![0-9A-Za-z:])"
+)
+COLONS = re.compile(":[0-9A-Fa-f]{0,4}:")
+DATE = re.compile(
+    r"(?:19|20)[0-9]{2}[ ./-]{1,2}(?:0?[1-9]|1[0-2])[ ./-]{1,2}[0-3]?[0-9](?![0-9])"
+    r"|[0-3]?[0-9][ ./-]{1,2}[0-3]?[0-9][ ./-]{1,2}(?:19|20)?[0-9]{2}(?![0-9])"
 )
 
 HINTS = {
+    "ip": re.compile(r"(?i)\bip\b|address|host|server|login|client|from"),
     "email": re.compile(r"(?i)e-?mail|write|contact|mailto|reach"),
     "phone": re.compile(r"(?i)phone|tel|call|mobile|cell|fax|contact|reach|dial"),
     "card": re.compile(r"(?i)card|visa|master|amex|credit|debit|pay"),
@@ -103,10 +116,15 @@ def candidates(text: str) -> Iterator[tuple[int, int, int]]:
     """Loosely matching spans, which may overlap each other."""
     digits = re.search("[0-9]{2}", text) is not None
     written = "(at)" in text or "[at]" in text or " dot " in text
+    dots = "dot" in text or "[.]" in text or "(.)" in text
+    wanted = {"email": written, "ip": dots, "card": digits, "phone": digits}
     for kind, pattern in LOOSE:
-        if written if kind == "email" else digits:
+        if wanted[kind]:
             for m in pattern.finditer(text):
                 yield m.start(), KINDS.index(kind), m.end()
+    if COLONS.search(text):
+        for m in GROUPS.finditer(text):
+            yield m.start(), KINDS.index("ip"), m.end()
 
 
 def span_features(text: str, start: int, kind: int, end: int) -> list[float]:
@@ -130,11 +148,16 @@ def span_features(text: str, start: int, kind: int, end: int) -> list[float]:
         float(bool(groups) and len(groups[0]) == 4 and groups[0][:2] in ("19", "20")),
         float(span[0] == "+"),
         float("dot" in span) + float(" at " in span or "(at)" in span or "[at]" in span),
+        float(DATE.match(span) is not None),
+        float(text[end : end + 1] in (":", "%")) + float(text[start - 1 : start] in (":", "$", "#")),
+        float(all(len(g) < 4 and int(g) < 256 for g in groups)),
+        float(span.count(":")),
+        float(any(c.isdigit() for c in text[max(0, start - 2) : start])) + float(any(c.isdigit() for c in text[end : end + 2])),
     ]
 
 
-def composed_examples(count: int, seed: int = 5) -> list[tuple[int, int, list[float]]]:
-    """(kind, 1 for personal data or 0 for a look-alike, features), all values invented."""
+def composed_examples(count: int, seed: int = 5) -> list[tuple[int, int, int, list[float]]]:
+    """(text, kind, 1 for personal data or 0 for a look-alike, features) of `count` texts, all values invented."""
     draw = random.Random(seed)
 
     def word() -> str:
@@ -143,15 +166,27 @@ def composed_examples(count: int, seed: int = 5) -> list[tuple[int, int, list[fl
     def number(n: int) -> str:
         return "".join(draw.choices("0123456789", k=n))
 
+    def groups(n: int) -> str:
+        return ":".join(f"{draw.randrange(1, 65536):x}" for _ in range(n))
+
     out = []
-    while len(out) < count:
-        kind = draw.choice((0, 2, 3))
+    for number_of_text in range(count):
+        kind = draw.choice((0, 1, 2, 3, 3))
         good = draw.random() < 0.5
         if kind == 0 and good:
             at, dot = draw.choice(((" at ", " dot "), ("(at)", "(dot)"), ("[at]", "[dot]"), (" (at) ", ".")))
             value = f"{word()}.{word()}{at}{word()}{dot}{draw.choice(('com', 'org', 'net', 'de'))}"
         elif kind == 0:
             value = draw.choice((f"{word()} at {word()} dot {word()}", f"{word()} (at) {word()}. {word()}"))
+        elif kind == 1 and good:
+            dot = draw.choice(("[.]", "(.)", "[dot]", " dot ", " [.] "))
+            plain = dot.join(str(draw.randrange(1, 256)) for _ in range(4))
+            value = draw.choice((plain, groups(8), f"{groups(draw.randint(2, 4))}::{groups(draw.randint(1, 2))}"))
+        elif kind == 1:
+            value = draw.choice((
+                " dot ".join(str(draw.randrange(1, 12)) for _ in range(4)), "[.]".join(str(draw.randrange(300, 999)) for _ in range(4)),
+                f"{''.join(draw.choices('abcdef', k=draw.randint(1, 4)))}::{''.join(draw.choices('abcdef', k=draw.randint(1, 4)))}",
+            ))
         elif kind == 2 and good:
             head = "4" + number(14)
             check = next(d for d in "0123456789" if luhn(head + d))
@@ -162,23 +197,27 @@ def composed_examples(count: int, seed: int = 5) -> list[tuple[int, int, list[fl
             a, b, c = number(3), number(3), number(4)
             value = draw.choice((f"+{number(1)} ({a}) {b}-{c}", f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"0{a} {b} {c}"))
         else:
+            year, month, day = draw.randint(1950, 2035), draw.randint(1, 12), draw.randint(1, 31)
+            clock = draw.choice(("", "", f" {draw.randint(0, 23):02}:{number(2)}", f" {draw.randint(0, 23):02}:{number(2)}:{number(2)}"))
             value = draw.choice((
-                f"20{number(2)}-0{draw.randint(1, 9)}-{draw.randint(10, 28)}", f"{number(2)}.{number(2)}.{number(3)}",
-                f"{number(3)}-{number(2)}", f"{number(5)}-{number(5)}", f"{number(3)} {number(3)}",
-                f"{number(4)}/{number(2)}/{number(2)}",
+                f"{year}-{month:02}-{day:02}{clock}", f"{day:02}.{month:02}.{year}{clock}", f"{year}/{month:02}/{day:02}{clock}",
+                f"{month}/{day}/{year % 100:02}{clock}", f"{year}-{year + draw.randint(1, 9)}", f"{number(2)}.{number(2)}.{number(3)}",
+                f"{number(3)}-{number(2)}", f"{number(5)}-{number(5)}", f"{number(3)} {number(3)}", f"{number(2)} {number(3)} {number(3)}",
+                f"{number(2)}.{number(4)} {number(2)}.{number(4)}", f"978-{number(1)}-{number(2)}-{number(5)}-{number(1)}",
+                " ".join(number(draw.randint(2, 5)) for _ in range(draw.randint(2, 7))),
             ))
-        cue = {0: ("email", "contact"), 2: ("card", "visa"), 3: ("phone", "call", "tel")}[kind]
+        cue = {0: ("email", "contact"), 1: ("ip", "host", "server"), 2: ("card", "visa"), 3: ("phone", "call", "tel")}[kind]
         near = draw.choice(cue) if draw.random() < (0.8 if good else 0.1) else \
             draw.choice(("order", "version", "item", "total", word(), word())) if not good else word()
         after = draw.choice((word(), word(), number(16)))
         text = f"{word()} {word()} {near} {value} {after}"
         start = text.index(value)
         out += [
-            (k, int(good and (s, e) == (start, start + len(value))), span_features(text, s, k, e))
+            (number_of_text, k, int(good and (s, e) == (start, start + len(value))), span_features(text, s, k, e))
             for s, k, e in candidates(text)
             if k == kind and s < start + len(value) and e > start
         ]
-    return out[:count]
+    return out
 
 
 @dataclass(frozen=True)
@@ -217,29 +256,39 @@ def _tree_nodes(root) -> list[tuple[int, float, int, int]]:
     return rows
 
 
-def learn_spans(spark: SparkSession, examples: int = 3000, precision: float = 0.99) -> SpanModel:
-    """Fit the trees on composed examples and set each kind's threshold on a third of them.
+def least_score(scored: list[tuple[float, int]], precision: float) -> float:
+    """The lowest score from which at least `precision` of the (score, 1 or 0) are 1, one more 0 assumed.
+
+    Equal scores are selected or left together.
+    """
+    values, good = np.array(scored, float).reshape(-1, 2)[np.argsort([-s for s, _ in scored])].T
+    share = np.cumsum(good) / np.arange(2, len(values) + 2)
+    last = np.append(values[1:] != values[:-1], True)[: len(values)]
+    enough = np.flatnonzero(last & (share >= precision))
+    return float(values[enough[-1]]) if len(enough) else float("inf")
+
+
+def learn_spans(spark: SparkSession, examples: int = 6000, precision: float = 0.99) -> SpanModel:
+    """Fit the trees on two thirds of `examples` composed texts and set each kind's threshold on the others.
 
     A kind's threshold is the lowest score from which at least `precision` of
-    the examples kept out of the fit are personal data.
+    the candidates in those others are personal data.
     """
     made = composed_examples(examples)
-    fit, kept = [x for i, x in enumerate(made) if i % 3], made[::3]
     frame = spark.createDataFrame(
-        [(float(good), Vectors.dense([*x, float(kind)])) for kind, good, x in fit], ["label", "features"]
+        [(float(good), Vectors.dense([*x, float(kind)])) for text, kind, good, x in made if text % 3],
+        ["label", "features"],
     )
-    model = GBTClassifier(maxIter=12, maxDepth=4, seed=3).fit(frame.coalesce(1))
+    model = GBTClassifier(maxIter=12, maxDepth=5, seed=3).fit(frame.coalesce(1))
     trees = [
         (w, _tree_nodes(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees, strict=True)
     ]
     plain = SpanModel(trees, {})
-    thresholds = {}
-    for kind in {k for k, _, _ in kept}:
-        scored = sorted(((plain.score([*x, float(kind)]), good) for k, good, x in kept if k == kind), reverse=True)
-        good = np.cumsum([g for _, g in scored]) / np.arange(1, len(scored) + 1)
-        enough = np.flatnonzero(good >= precision)
-        thresholds[kind] = scored[enough[-1]][0] if len(enough) else float("inf")
-    return SpanModel(trees, thresholds)
+    scored: dict[int, list] = {kind: [] for kind in range(len(KINDS))}
+    for text, kind, good, x in made:
+        if text % 3 == 0:
+            scored[kind].append((plain.score([*x, float(kind)]), good))
+    return SpanModel(trees, {kind: least_score(some, precision) for kind, some in scored.items()})
 
 
 def all_spans(text: str, base: list[tuple[int, int, int]], model: SpanModel) -> list[tuple[int, int, int]]:
@@ -249,11 +298,25 @@ def all_spans(text: str, base: list[tuple[int, int, int]], model: SpanModel) ->
         score = model.score([*span_features(text, start, kind, end), float(kind)])
         if score >= model.thresholds.get(kind, float("inf")):
             scored.append((-score, start, kind, end))
-    taken = list(base)
+    if not scored:
+        return base
+    # Covered stretches of the text, apart from each other and in order.
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, _, end in base:
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    chosen = list(base)
     for _, start, kind, end in sorted(scored):
-        if all(end <= s or start >= e for s, _, e in taken):
-            taken.append((start, kind, end))
-    return sorted(taken)
+        at = bisect_right(starts, start)
+        if (at == 0 or ends[at - 1] <= start) and (at == len(starts) or starts[at] >= end):
+            starts.insert(at, start)
+            ends.insert(at, end)
+            chosen.append((start, kind, end))
+    return sorted(chosen)
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import tiktoken
@@ -96,6 +97,37 @@ def test_learnt_spans_add_to_exact_ones(spark):
     assert kept[3].text == "mail [EMAIL], [EMAIL]" and kept[2].text is None and kept[1].text == texts[1]
 
 
+def test_candidates_are_selected_with_the_stated_precision(spark):
+    model = private_data.learn_spans(spark)
+    chosen = {kind: [] for kind in range(4)}
+    for _, kind, good, x in private_data.composed_examples(6000, seed=77):
+        if model.score([*x, float(kind)]) >= model.thresholds[kind]:
+            chosen[kind].append(good)
+    for kind, good in chosen.items():
+        assert len(good) > 200 and np.mean(good) >= 0.985, (private_data.KINDS[kind], len(good), np.mean(good))
+
+    def spans(text):
+        return [(private_data.KINDS[k], text[s:e]) for s, k, e in private_data.all_spans(text, private_data.exact_spans(text), model)]
+
+    for text in ("logged 2024-05-06 12:30", "on 06.05.2024 12:30:11 we met", "open 1990-1995", "std::face ab::cd", "it took 10 000 000 years"):
+        assert spans(text) == []
+    assert spans("ip 10[.]20[.]30[.]40 seen") == [("ip", "10[.]20[.]30[.]40")]
+    assert spans("phone (212) 555-0188 now") == [("phone", "(212) 555-0188")]
+    # A hundred thousand numbers in one text.
+    many = " ".join(f"{i % 1000:03}-{i % 777:03}-{i % 9999:04}" for i in range(100_000))
+    begun = time.monotonic()
+    found = private_data.all_spans(many, [], model)
+    assert time.monotonic() - begun < 60
+    assert all(a[2] <= b[0] for a, b in zip(found, found[1:], strict=False))
+
+
+def test_equal_scores_are_selected_together():
+    tied = [(1.0, 1)] * 98 + [(1.0, 0)] * 2 + [(2.0, 1)] * 200 + [(0.5, 0)] * 9
+    assert private_data.least_score(tied, 0.99) == 1.0
+    assert private_data.least_score(tied, 0.995) == 2.0
+    assert private_data.least_score([], 0.9) == private_data.least_score([(1.0, 0)], 0.9) == float("inf")
+
+
 def test_identity_terms_move_no_score():
     draw = random.Random(2)
 
