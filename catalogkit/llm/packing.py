@@ -41,13 +41,14 @@ class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never span white space, one distinct word once.
 
     `remember` bounds the number of words kept for later texts: those met first,
-    among which are the common ones.
+    among which are the common ones.  With `lasting` they are kept for later tasks
+    of the same Python process too.
     """
 
-    def __init__(self, definition: str, remember: int = 400_000):
+    def __init__(self, definition: str, remember: int = 400_000, lasting: bool = True):
         self.tokenizer = Tokenizer.from_str(definition)
         self.remember = remember
-        self.known = worker_memory(f"words_{zlib.crc32(definition.encode())}")
+        self.known = worker_memory(f"words_{zlib.crc32(definition.encode())}") if lasting else {}
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix:
@@ -149,11 +150,13 @@ def pack_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int
     return runs
 
 
-def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def document_pieces(
+    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_words: bool = True
+) -> DataFrame:
     """Token pieces of every whole text, each numbered among those of its length in its partition."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = WordEncoder(tokenizer, lasting=keep_words)
         part = TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         end = np.array([end_id], "<u4").tobytes()
@@ -176,16 +179,19 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(cut, PIECES)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, keep_words: bool = True
+) -> DataFrame:
     """Pack the tokens of all documents into as few sequences as best fit finds.
 
     `tokenizer` is the definition of a tokenizer as JSON text.  Each document
     ends with `end_id`; one longer than `capacity` is cut into pieces of that
     length and a rest.  Returns one row per piece: doc_id, piece, start, length,
     ids_crc32, sequence_id, offset.  Null and empty texts are one end token;
-    repeated rows are packed each.
+    repeated rows are packed each.  `keep_words` lets tasks find words that earlier
+    ones have encoded, at the cost of memory that other work after it lacks.
     """
-    pieces = stored(document_pieces(docs, tokenizer, capacity, end_id), "pieces")
+    pieces = stored(document_pieces(docs, tokenizer, capacity, end_id, keep_words), "pieces")
     parts = pieces.groupBy("length", "part").agg(F.count("*").alias("many"))
     before = F.sum("many").over(Window.partitionBy("length").orderBy("part")) - F.col("many")
     offsets = parts.select("length", "part", before.alias("before"))

@@ -21,7 +21,7 @@ from catalogkit.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality ranking keeps."""
-    return keep_quality(docs, read_table(spark, sf_dir, "labels"))
+    return keep_quality(docs, read_table(spark, sf_dir, "labels")).select(*DOCUMENT_COLUMNS)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def redacted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences."""
-    return pack_documents(docs, tokenizer_definition())
+    return pack_documents(docs, tokenizer_definition(), keep_words=False)
 
 
 STAGES = [
