@@ -176,26 +176,27 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
     )
     nodes = table.where("node is not null").groupBy("node", "n_shingles").agg(
         F.first("matches").alias("matches"), F.first("prefix").alias("prefix"), F.first("bitmap").alias("bitmap"))
-    tokens = nodes.select("node", "n_shingles", "matches", "bitmap", F.posexplode("prefix").alias("place", "token"))
+    # There are many rows of shingles, so what describes a whole document joins them late.
+    tokens = nodes.select("node", F.posexplode("prefix").alias("place", "token"))
     shared = tokens.groupBy("token").count().where("count > 1")
     # Shingles ahead of a shared one that no other prefix holds are in no document found through it.
     in_order = Window.partitionBy("node").orderBy("place")
     ahead = F.col("place") + 1 - F.row_number().over(in_order)
     tokens = stored(
         tokens.join(shared, "token").select(
-            "token", "node", "n_shingles", "matches", "bitmap", ahead.alias("alone"), F.lag("token").over(in_order).alias("last")
+            "token", "node", ahead.alias("alone"), F.lag("token").over(in_order).alias("last")
         ),
         "shared-shingles",
     )
     centres = tokens.groupBy("token").agg(F.min_by("node", F.struct("alone", "node")).alias("hub"))
 
     # Each document meets the hub that it shares the most shingles with.
-    hub = nodes.select(F.col("node").alias("hub"), F.col("n_shingles").alias("_n"), F.col("matches").alias("_m"),
-                       F.col("bitmap").alias("_b"))
+    whole = nodes.select("node", "n_shingles", "matches", "bitmap")
+    hub = whole.toDF("hub", "_n", "_m", "_b")
     hubs = stored(
         tokens.join(centres, "token").where("node != hub")
-        .groupBy("node", "hub", "n_shingles", "matches", "bitmap").agg(F.count("*").alias("common"))
-        .join(hub, "hub")
+        .groupBy("node", "hub").agg(F.count("*").alias("common"))
+        .join(whole, "node").join(hub, "hub")
         .where(
             (F.col("common") >= F.least("matches", "_m")) & _can_reach("n_shingles", F.lit(0), "_n", F.lit(0), percent)
             & _few_differ("n_shingles", "bitmap", "_n", "_b", percent)
@@ -213,8 +214,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
         "group", F.coalesce("_s", "node")
     )
     mixed = placed.groupBy("token").agg(F.min("group").alias("_1"), F.max("group").alias("_2")).where("_1 != _2")
-    open_tokens = placed.join(mixed, "token", "left_semi").select(
-        "token", "node", "n_shingles", "bitmap", "alone", "last", "group")
+    open_tokens = placed.join(mixed, "token", "left_semi").join(whole.drop("matches"), "node")
     a, b = open_tokens.alias("a"), open_tokens.alias("b")
     pairs = (
         a.join(
@@ -287,7 +287,7 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
         .where(F.col("component_id").eqNullSafe(F.col("doc_id")))
         .select(key.alias("_id")).distinct()
     )
-    return (
-        docs.withColumn("_id", key).join(stay, "_id", "left_semi")
-        .withColumn("_text", F.xxhash64("text")).dropDuplicates(["_id", "_text"]).drop("_id", "_text")
+    return (  # packed in one column, the rows may have columns of any name
+        docs.select(F.struct("*").alias("_row"), key.alias("_id"), F.xxhash64("text").alias("_text"))
+        .join(stay, "_id", "left_semi").dropDuplicates(["_id", "_text"]).select("_row.*")
     )

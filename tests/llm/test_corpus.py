@@ -51,6 +51,8 @@ def test_near_duplicates_equal_brute_force(spark):
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), want[r.doc_id])
     kept = shingle_join.drop_near_duplicates(docs, size=3, percent=90)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want))
+    clashing = shingle_join.drop_near_duplicates(docs.selectExpr("*", "doc_id + 1 as _id", "prefix as _text"), 3, 90)
+    assert sorted((r.doc_id, r._id, r._text) for r in clashing.collect()) == [(i, i + 1, "x") for i in sorted(set(want))]
 
 
 def test_repeats_equal_brute_force(spark):
