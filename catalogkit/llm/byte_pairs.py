@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding with Spark's higher-order functions.
 
-Texts are taken apart at spaces, and only the distinct words of a block of
-documents are encoded.  A word starts as an array of the tokens of its bytes;
+Texts are taken apart at spaces, and only the distinct words of a run of
+documents are encoded, each in a row of its own.  A word starts as an array of the tokens of its bytes;
 a fold then merges, again and again, the neighbours whose union has the lowest
 rank.  The ranks are one literal table in the plan.  Documents are put together
 from the tokens of their words, and decoding joins the bytes of the tokens.
@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,13 +117,48 @@ def merged_tokens(ranks: dict[bytes, int]):
     return lambda text: F.flatten(F.transform(F.regexp_extract_all(text, F.lit(f"(?U){PATTERN}"), F.lit(0)), encode))
 
 
-def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], block: int = 10_000) -> DataFrame:
+def merge_long(token: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The tokens of one very long match: the same merges, with the next one taken from a heap."""
+    ends = list(range(1, len(token) + 1))  # a piece starts at i and ends at ends[i]; 0 once it is merged away
+    before = list(range(-1, len(token) - 1))
+    heap: list[tuple[int, int, int]] = []
+
+    def offer(i: int) -> None:
+        if i >= 0 and ends[i] < len(token):
+            end = ends[ends[i]]
+            rank = ranks.get(token[i:end])
+            if rank is not None:
+                heapq.heappush(heap, (rank, i, end))
+
+    for i in range(len(token)):
+        offer(i)
+    while heap:
+        _, i, end = heapq.heappop(heap)
+        middle = ends[i]
+        if not middle or middle >= end or ends[middle] != end:
+            continue  # one of the two pieces has been merged since
+        ends[i], ends[middle] = end, 0
+        if end < len(token):
+            before[end] = i
+        offer(i)
+        offer(before[i])
+    return [ranks[token[i:end]] for i, end in enumerate(ends) if end]
+
+
+def encode_and_decode(
+    docs: DataFrame, ranks: dict[bytes, int], most_words: int = 300_000, long_word: int = 2000
+) -> DataFrame:
     """Encode every whole text and decode the tokens again, one row per input row.
 
     Returns doc_id; n_tokens; ids_sha256, the digest of the decimal ids joined
     by spaces; decoded_sha256, the digest of the decoded bytes.  A null text
-    counts as empty.  `block` is the most documents whose words are encoded
-    together; a block also ends after 32 million characters.
+    counts as empty.
+
+    A task sends each distinct word once, as a row of its own ahead of the first
+    document that has it, and forgets its words when a document starts with
+    `most_words` or more of them known.  The fold copies a word at each merge, so
+    that its time grows with the square of the length; matches of more than
+    `long_word` characters are merged with a heap instead.
     """
     split = regex.compile(PATTERN)
     bytes_of = [b""] * (max(ranks.values(), default=0) + 1)
@@ -135,49 +170,76 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], block: int = 10_
         if "  " in text or text.endswith(" "):
             return split.findall(text)
         head, *others = text.split(" ")
-        return [head, *[" " + w for w in others]]
+        pieces = [head, *[" " + w for w in others]]
+        if max(map(len, pieces)) > long_word:
+            return split.findall(text)
+        return pieces
+
+    fields = pa.schema([("doc_id", pa.int64()), ("number", pa.int32()), ("word", pa.string()),
+                        ("long_word", pa.string()), ("codes", pa.binary())])
+
+    def record(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields, strict=True)], schema=fields)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of new words, each followed by the documents made of the words so far."""
+        number: dict[str, int] = {}
         for batch in batches:
-            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)) // 32_000_000
-            borders = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
-            starts = [s for a, b in zip(borders, borders[1:]) for s in range(a, b, block)]
-            for a, b in zip(starts, [*starts[1:], batch.num_rows], strict=True):
-                number: dict[str, int] = {}
-                codes, counts = [], []
-                for text in batch["text"].slice(a, b - a).to_pylist():
-                    own = [number.setdefault(p, len(number)) for p in parts(text)]
-                    codes.append(np.array(own, np.int32))
-                    counts.append(len(own))
-                yield pa.RecordBatch.from_pydict({
-                    "ids": [batch["doc_id"].slice(a, b - a).to_pylist()], "counts": [counts],
-                    "codes": [np.concatenate(codes).tobytes()], "words": [list(number)],
-                }, pa.schema([("ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
-                              ("codes", pa.binary()), ("words", pa.list_(pa.string()))]))
+            rows: list[tuple] = []
+            size = 0
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                if len(number) >= most_words:
+                    number = {}
+                own = []
+                for part in parts(text.as_py()):
+                    at = number.get(part)
+                    if at is None:
+                        at = number[part] = len(number)
+                        folded = len(part) <= long_word
+                        rows.append((None, at, part if folded else None, None if folded else part, None))
+                        size += len(part)
+                    own.append(at)
+                rows.append((doc_id.as_py(), None, None, None, np.array(own, np.int32).tobytes()))
+                size += 4 * len(own)
+                if len(rows) >= 10_000 or size >= 4_000_000:
+                    yield record(rows)
+                    rows, size = [], 0
+            if rows:
+                yield record(rows)
 
     def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents put together from the words before them; word 0 starts a new list of words."""
+        numbers: list[bytes] = []
+        raw: list[bytes] = []
+        lengths: list[int] = []
         for batch in batches:
-            for row in range(batch.num_rows):
-                tokens = batch["tokens"][row].values
-                numbers = [b" ".join(map(b"%d".__mod__, t)) for t in tokens.to_pylist()]
-                raw = [b"".join(map(bytes_of.__getitem__, t)) for t in tokens.to_pylist()]
-                lengths = pc.list_value_length(tokens).to_numpy()
-                codes = np.frombuffer(batch["codes"][row].as_buffer(), np.int32)
-                out, at = [], 0
-                for doc_id, count in zip(batch["ids"][row].as_py(), batch["counts"][row].as_py(), strict=True):
-                    own = codes[at : at + count]
-                    at += count
-                    own_list = own.tolist()
-                    written = b" ".join(filter(None, map(numbers.__getitem__, own_list)))
-                    out.append((doc_id, int(lengths[own].sum()), hashlib.sha256(written).hexdigest(),
-                                hashlib.sha256(b"".join(map(raw.__getitem__, own_list))).hexdigest()))
-                columns = [pa.array(c, t) for c, t in zip(
-                    zip(*out, strict=True), (pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    blocks = docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
-        coded, "ids array<bigint>, counts array<int>, codes binary, words array<string>"
+            out = []
+            for doc_id, number, long, codes, tokens in zip(*(batch[c].to_pylist() for c in (
+                    "doc_id", "number", "long_word", "codes", "tokens")), strict=True):
+                if number is not None:
+                    if number == 0:
+                        numbers, raw, lengths = [], [], []
+                    if long is not None:
+                        tokens = merge_long(long.encode(), ranks)
+                    numbers.append(b" ".join(map(b"%d".__mod__, tokens)))
+                    raw.append(b"".join(map(bytes_of.__getitem__, tokens)))
+                    lengths.append(len(tokens))
+                    continue
+                own = np.frombuffer(codes, np.int32).tolist()
+                written = b" ".join(filter(None, map(numbers.__getitem__, own)))
+                out.append((doc_id, sum(map(lengths.__getitem__, own)), hashlib.sha256(written).hexdigest(),
+                            hashlib.sha256(b"".join(map(raw.__getitem__, own))).hexdigest()))
+            if out:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(
+                        zip(*out, strict=True), (pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True)],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    words = docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
+        coded, "doc_id long, number int, word string, long_word string, codes binary"
     )
-    return blocks.select("ids", "counts", "codes", F.transform("words", merged_tokens(ranks)).alias("tokens")).mapInArrow(
+    tokens = F.when(F.col("word").isNotNull(), merged_tokens(ranks)(F.col("word")))
+    return words.select("doc_id", "number", "long_word", "codes", tokens.alias("tokens")).mapInArrow(
         assembled, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )

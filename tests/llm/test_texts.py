@@ -169,7 +169,11 @@ def test_byte_pairs_equal_the_tokenizer_library(spark):
     draw = random.Random(5)
     parts = ["a", "the ", "  ", "\n", "\t", "'s", "é", "日本", "12", " 3", "!!", "🙂", "\xa0", " ", "don't", "hello"]
     texts = [None, "", *("".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(300))]
-    for r in byte_pairs.encode_and_decode(rows(spark, texts), ranks, block=50).collect():
+    texts.append("".join(draw.choices("etaoinsé", k=20_000)) + " end")
+    texts.append("-" * 5_000)
+    found = byte_pairs.encode_and_decode(rows(spark, texts), ranks, most_words=50, long_word=40).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(texts)))
+    for r in found:
         text = texts[r.doc_id] or ""
         ids = library.encode_ordinary(text)
         assert r.n_tokens == len(ids) and r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
