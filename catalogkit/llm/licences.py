@@ -142,6 +142,31 @@ RULES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
     ("NONE", "restricted", ("rights-notice",)),
 )
 
+#: Licences that short notices name: identifier, kind of terms, name as notices write it.
+NAMED: tuple[tuple[str, str, str], ...] = (
+    ("BSD-2-Clause", "permissive", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "permissive", "BSD 3-Clause License"),
+    ("ISC", "permissive", "ISC License"),
+    ("CC0-1.0", "permissive", "CC0 1.0 Universal License"),
+    ("LGPL-2.1-only", "copyleft", "GNU Lesser General Public License v2.1"),
+    ("LGPL-3.0-only", "copyleft", "GNU Lesser General Public License v3.0"),
+    ("AGPL-3.0-only", "copyleft", "GNU Affero General Public License v3.0"),
+    ("EPL-2.0", "copyleft", "Eclipse Public License 2.0"),
+)
+
+#: What short notices put before the name of a licence.
+NOTICES = ("Licensed under the", "Released under the", "This project is licensed under the")
+
+SENTENCES |= {f"{name}-notice": tuple(f"{start} {title}." for start in NOTICES) for name, _, title in NAMED}
+RULES += tuple((name, terms, (f"{name}-notice",)) for name, terms, _ in NAMED)
+
+#: Identifier tags in source files, for each licence that a rule names and the variants that allow later versions.
+TAGGED = {name: terms for name, terms, _ in RULES if name != "NONE"} | {
+    name: "copyleft" for name in ("LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later")
+}
+SENTENCES |= {f"{name}-tag": (f"SPDX-License-Identifier: {name}",) for name in TAGGED}
+RULES += tuple((name, terms, (f"{name}-tag",)) for name, terms in TAGGED.items())
+
 #: Each known sentence holds one of these.
 HINT = r"(?i)licen[cs]e|permi(?:ssion|tted)|redistribution|public[^a-z0-9]+domain|rights[^a-z0-9]+reserved"
 

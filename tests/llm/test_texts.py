@@ -49,6 +49,21 @@ def test_reserved_rights_grant_no_licence(spark):
     assert found[4] == ([], [], False)
 
 
+def test_licences_named_by_tags_and_short_notices(spark):
+    want = {
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": ["LGPL-2.1-or-later"],
+        "# SPDX-License-Identifier: Unknown-1.0": [],
+        "Licensed under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "This project is licensed under the GNU Affero General\nPublic License v3.0.": ["AGPL-3.0-only"],
+        "Released under the Eclipse Public License 2.0": ["EPL-2.0"],
+        "Licensed under the CC0 1.0 Universal License.": ["CC0-1.0"],
+        "Licensed under the GNU Lesser General Public License v3.0.": ["LGPL-3.0-only"],
+    }
+    found = {r.doc_id: r.licences for r in licences.recognise_licences(rows(spark, list(want))).collect()}
+    assert [found[i] for i in range(len(want))] == list(want.values())
+
+
 def test_licences_wrapped_at_every_word(spark):
     texts = [" ".join(licences.SENTENCES[x][0] for x in ids) for ids in (("mit-grant", "mit-notice"), ("unlicense",))]
     docs = rows(spark, [re.sub(" ", "\n", t) for t in texts] + [re.sub(r"(.{25}\S*) ", r"\1\n", texts[0])])
