@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalogkit.operators import changes as CH
+from catalogkit.operators.merge import latest_per_product
+from catalogkit.schema import CATALOG_CHANGES_SCHEMA
+from catalogkit.sources.dump import ingest_dump_with_source
 from catalogkit.sources.tables import fresh_folder, read_table, stream_source, write_result
 from catalogkit.streaming.change_table import (
     compact_change_table,
@@ -60,6 +66,34 @@ def salesrank_movers_job(spark: SparkSession, root: str, n: int = 100) -> DataFr
     return CH.salesrank_movers(_catalog(spark, root), _changes(spark, root), n)
 
 
+def derive_catalog_changes_job(
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    first_id: int = 1,
+    changed_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Write what the dump changes in the catalog as change-feed rows; return what each changes.
+
+    The table has the layout of catalog_changes, so that any copy of the
+    catalog can merge it.  All rows bear the time `changed_at` (now, unless
+    given) and ids from `first_id` on, which must lie above those of a feed
+    that the rows are to join.
+    """
+    latest = latest_per_product(
+        ingest_dump_with_source(read_table(spark, root, "dump_text")), ["file_id", "block_no"]
+    )
+    now = F.lit(changed_at or dt.datetime.now(dt.timezone.utc))
+    rows = CH.catalog_differences(_catalog(spark, root), latest).select(
+        "*",
+        (F.monotonically_increasing_id() + first_id).alias("change_id"),
+        now.alias("changed_at"),
+        now.alias("received_at"),
+    )
+    written = write_result(spark, rows.select(*CATALOG_CHANGES_SCHEMA.names), "derived-changes", target)
+    return written.drop("change_id", "changed_at", "received_at")
+
+
 def catalog_changes_stream_merge_job(
     spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:

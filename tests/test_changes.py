@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from catalogkit.operators.changes import apply_catalog_changes
+from catalogkit.operators.changes import apply_catalog_changes, catalog_differences
 from catalogkit.plans import changes as J
+from catalogkit.plans.ingest import upsert_dump
 from catalogkit.plans.search import search_title_job
 from catalogkit.schema import CANONICAL_SCHEMA, CATALOG_CHANGES_SCHEMA
 from catalogkit.sources.tables import read_table
@@ -147,3 +148,47 @@ def test_a_merge_reads_nothing_of_the_table(spark, scratch_dir):
     os.rename(f"{scratch_dir}/version=0/product_catalog.parquet", f"{scratch_dir}/aside")
     merge_into_change_table(spark, scratch_dir, made_changes(spark, BATCHES[0]))
     assert os.listdir(f"{scratch_dir}/version=0/changes.parquet")
+
+
+def images(products):
+    return spark_rows(products.select("product_id", "title", "product_group", "salesrank", "similar_asins", "categories"))
+
+
+def test_derived_changes_carry_the_dump_over(spark, scratch_dir):
+    root, copy = data_root("sf0.01"), f"{scratch_dir}/copy"
+    catalog, dump = read_table(spark, root, "product_catalog"), read_table(spark, root, "dump_text")
+    derived = J.derive_catalog_changes_job(spark, root, f"{scratch_dir}/changes")
+    assert derived.count() == derived.select("product_id").distinct().count() > 0
+    changes = spark.read.parquet(f"{scratch_dir}/changes")
+    assert changes.columns == CATALOG_CHANGES_SCHEMA.names
+    assert changes.select("change_id").distinct().count() == changes.count()
+    apply_catalog_changes(catalog, changes).write.parquet(f"{copy}/product_catalog.parquet")
+    dump.write.parquet(f"{copy}/dump_text.parquet")
+    assert images(read_table(spark, copy, "product_catalog")) == images(upsert_dump(catalog, dump))
+    assert J.derive_catalog_changes_job(spark, copy).count() == 0
+
+
+def test_which_differences_are_changes(spark):
+    """Made-up products, each differing from the catalog in one way or in none that counts."""
+    node, summary = [(1, "Books"), (2, "Rivers")], (None, None, None)
+
+    def products(rows):
+        return spark.createDataFrame([(*r, summary, []) for r in rows], CANONICAL_SCHEMA)
+
+    old = products([
+        (1, "A1", "t", "Book", None, ["x", "y"], node), (2, "A2", "t", "Book", 2, ["x", "y"], node),
+        (3, "A3", "t", "Book", 3, [], node), (4, "A4", "t", "Book", 4, [], []), (5, "A5", None, None, None, [], []),
+        (6, "A6", "t", "Book", 6, [], []),
+    ])
+    new = products([
+        (1, "OTHER", "t", "Book", None, ["x", "y"], node), (2, "OTHER", "t", "Book", 2, ["y", "x"], node),
+        (3, "A3", "t", "Book", 3, [], node[::-1]), (4, "A4", None, None, None, [], []),
+        (5, "A5", None, None, None, [], []), (7, "A7", None, None, None, [], []),
+    ])
+    got = {r.product_id: tuple(r)[1:] for r in catalog_differences(old, new).collect()}
+    assert got == {
+        2: ("A2", "update", "t", "Book", 2, ["y", "x"], node),
+        3: ("A3", "update", "t", "Book", 3, [], node[::-1]),
+        4: ("A4", "discontinue", None, None, None, None, None),
+        7: ("A7", "insert", None, None, None, [], []),
+    }
