@@ -177,13 +177,16 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
     nodes = table.where("node is not null").groupBy("node", "n_shingles").agg(
         F.first("matches").alias("matches"), F.first("prefix").alias("prefix"), F.first("bitmap").alias("bitmap"))
     # There are many rows of shingles, so what describes a whole document joins them late.
-    tokens = nodes.select("node", F.posexplode("prefix").alias("place", "token"))
-    shared = tokens.groupBy("token").count().where("count > 1")
+    tokens = nodes.select("node", F.posexplode("prefix").alias("place", "token")).repartition("token")
+    # As this reads every column of `tokens`, though the nodes would do, both sides of the join share one shuffle.
+    shared = tokens.groupBy("token").agg(
+        F.min("node").alias("_1"), F.max("node").alias("_2"), F.max("place").alias("_place")
+    ).where("_1 != _2 and _place >= 0")
     # Shingles ahead of a shared one that no other prefix holds are in no document found through it.
     in_order = Window.partitionBy("node").orderBy("place")
     ahead = F.col("place") + 1 - F.row_number().over(in_order)
     tokens = stored(
-        tokens.join(shared, "token").select(
+        tokens.join(shared.select("token"), "token").select(
             "token", "node", ahead.alias("alone"), F.lag("token").over(in_order).alias("last")
         ),
         "shared-shingles",
@@ -227,14 +230,22 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
             & _few_differ("a.n_shingles", "a.bitmap", "b.n_shingles", "b.bitmap", percent),
         )
         .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
-        .join(nodes.select(F.col("node").alias("src"), F.col("matches").alias("m"), F.col("prefix").alias("p")), "src")
-        .join(nodes.select(F.col("node").alias("dst"), F.col("matches").alias("_m"), F.col("prefix").alias("_p")), "dst")
+    )
+    pairs = stored(pairs, "met-pairs")
+    # Few documents are left in pairs, and only their prefixes are shuffled.
+    met = (
+        table.join(_ends(pairs), "node", "left_semi").groupBy("node")
+        .agg(F.first("matches").alias("m"), F.first("prefix").alias("p"))
+    )
+    pairs = stored(
+        pairs.join(met.toDF("src", "m", "p"), "src").join(met.toDF("dst", "_m", "_p"), "dst")
         .where(F.size(F.array_intersect("p", "_p")) >= F.least("m", "_m"))
-        .select("src", "dst")
+        .select("src", "dst"),
+        "open-pairs",
     )
-    pairs = stored(pairs, "open-pairs")
-    more = _ends(pairs).join(sets, "node", "left_anti")
-    sets = sets.unionByName(_whole_sets(docs, table, more, size))
+    ends = _ends(pairs)
+    more = ends.join(sets, "node", "left_anti")
+    sets = sets.join(ends, "node", "left_semi").unionByName(_whole_sets(docs, table, more, size))
     links = near_hubs.unionByName(_similar_pairs(pairs, sets, percent))
     stars = star_forest(links)
     grouped = table.join(stars.select(F.col("a").alias("node"), F.col("b").alias("_s")), "node", "left").select(
@@ -261,18 +272,22 @@ def _whole_sets(docs: DataFrame, table: DataFrame, wanted: DataFrame, size: int)
 
     key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))).alias("_id")
     readers = (
-        table.select("node", key).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("_id").alias("_id"))
-        .groupBy("_id").agg(F.collect_set("node").alias("_nodes"))
+        table.select("node", key).join(wanted, "node", "left_semi")
+        .groupBy("node", "_id").agg(F.count("*").alias("rows"))
+        .groupBy("node").agg(F.min(F.struct("_id", "rows")).alias("_r"))
+        .groupBy("_r._id").agg(F.collect_set("node").alias("_nodes"), (F.max("_r.rows") > 1).alias("repeated"))
     )
     readers = stored(readers, "set-readers")
+    repeated = not readers.where("repeated").isEmpty()
+    readers = readers.drop("repeated")
     if readers.count() <= BROADCAST_ROWS:  # then the texts need not be shuffled
         readers = F.broadcast(readers)
-    return stored(
+    sets = (
         docs.select(key, text_or_empty().alias("text")).join(readers, "_id")
-        .select(whole(_lowered_hashes(), F.col("_nodes")).alias("_s")).where("_s.node is not null")
-        .select("_s.*").dropDuplicates(["node"]),
-        "shingle-sets",
+        .select(whole(_lowered_hashes(), F.col("_nodes")).alias("_s")).where("_s.node is not null").select("_s.*")
     )
+    # Only where rows repeat both id and text is a set read more than once.
+    return stored(sets.dropDuplicates(["node"]) if repeated else sets, "shingle-sets")
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
