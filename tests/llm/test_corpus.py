@@ -55,6 +55,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted((r.doc_id, r._id, r._text) for r in clashing.collect()) == [(i, i + 1, "x") for i in sorted(set(want))]
 
 
+def test_repeated_rows_change_no_group(spark):
+    docs = made_documents(spark)
+    once = {tuple(r) for r in shingle_join.group_near_duplicates(docs).collect()}
+    thrice = shingle_join.group_near_duplicates(docs.union(docs).union(docs)).collect()
+    assert len(thrice) == 3 * docs.count() and {tuple(r) for r in thrice} == once
+
+
 def test_repeats_equal_brute_force(spark):
     docs = made_documents(spark)
     texts = [(r.text or "").split() for r in docs.orderBy("doc_id").collect()]
