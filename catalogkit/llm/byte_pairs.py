@@ -1,10 +1,10 @@
-"""Byte-level byte-pair encoding with Spark's higher-order functions.
+"""Byte-level byte-pair encoding of whole texts, and decoding.
 
-Texts are taken apart at spaces, and only the distinct words of a run of
-documents are encoded, each in a row of its own.  A word starts as an array of the tokens of its bytes;
-a fold then merges, again and again, the neighbours whose union has the lowest
-rank.  The ranks are one literal table in the plan.  Documents are put together
-from the tokens of their words, and decoding joins the bytes of the tokens.
+Texts are taken apart at spaces, and each distinct word of a task is encoded
+once: its bytes are merged, again and again, where the union of two neighbours
+has the lowest rank.  The new words of some documents are merged side by side,
+as rows of one array.  Documents are put together from their words, so that no
+word leaves its task.
 """
 
 from __future__ import annotations
@@ -12,21 +12,18 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from catalogkit.llm.tables import text_or_empty
 
 #: How texts are split before merging; no merge crosses a match.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-SLOTS = 1 << 18
 NEVER = 1 << 30
 
 
@@ -35,90 +32,72 @@ def read_ranks(lines: Iterator[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def _slots(pair):
-    """The two places where a pair of tokens, left << 16 | right, can stand."""
-    return pair * 48271 % 2147483647 % SLOTS, pair * 40503 % 1000003 % SLOTS
-
-
-def _pair_tables(ranks: dict[bytes, int]) -> tuple[Column, Column]:
-    """Two literal arrays of pair << 16 | merged token, each pair at its place in one of them."""
-    tables: list[list[int]] = [[0] * SLOTS, [0] * SLOTS]
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is None or right is None:
-                continue
-            entry, side = (left << 16 | right) << 16 | rank, 0
-            for _ in range(500):  # what stands at the place moves to its other one
-                at = _slots(entry >> 16)[side]
-                entry, tables[side][at] = tables[side][at], entry
-                if not entry:
-                    break
-                side = 1 - side
-            else:
-                raise ValueError("the rank table does not fit its slots")
-    one, two = (F.from_json(F.lit(json.dumps(t)), "array<bigint>") for t in tables)
-    return one, two
-
-
-def _bind(value: Column, body) -> Column:
-    """`body` of a value that is worked out once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def merged_tokens(ranks: dict[bytes, int]):
-    """A function from a column of text to the array of its tokens."""
-    tables = _pair_tables(ranks)
-    first = F.from_json(F.lit(json.dumps([ranks[bytes([b])] for b in range(256)])), "array<int>")
-    rest = F.lit(NEVER)
-
-    def union(left: Column, right: Column) -> Column:
-        pair = left.cast("bigint") * 65536 + right
-        entries = [F.get(table, at.cast("int")) for table, at in zip(tables, _slots(pair), strict=True)]
-        return F.coalesce(
-            *(F.when(F.shiftright(e, 16) == pair, e.bitwiseAND(65535).cast("int")) for e in entries), rest
-        )
-
-    def step(state: Column, _: Column) -> Column:
-        tokens, unions = state["t"], state["u"]
-
-        def merge(at: Column) -> Column:  # the place of the lowest rank, from 1
-            token = F.element_at(unions, at)
-            before, after = F.slice(tokens, F.lit(1), at - 1), F.slice(tokens, at + 2, rest)
-            left = F.when(at > 1, F.array(union(F.element_at(tokens, at - 1), token))).otherwise(F.array().cast("array<int>"))
-            right = F.when(at + 1 < F.size(tokens), F.array(union(token, F.element_at(tokens, at + 2)))).otherwise(
-                F.array().cast("array<int>"))
-            return F.struct(
-                F.concat(before, F.array(token), after).alias("t"),
-                F.concat(F.slice(unions, F.lit(1), F.greatest(at - 2, F.lit(0))), left, right,
-                         F.slice(unions, at + 2, rest)).alias("u"),
-            )
-
-        return _bind(
-            F.array_min(unions),
-            lambda low: F.when(F.coalesce(low, rest) == NEVER, state).otherwise(
-                _bind(F.array_position(unions, low).cast("int"), merge)),
-        )
-
-    def encode(match: Column) -> Column:
-        single = F.transform(
-            F.split(F.decode(F.encode(match, "UTF-8"), "ISO-8859-1"), ""), lambda c: F.get(first, F.ascii(c))
-        )
-
-        def fold(tokens: Column) -> Column:
-            start = F.struct(
-                tokens.alias("t"),
-                F.transform(F.slice(tokens, F.lit(2), rest), lambda right, i: union(F.get(tokens, i), right)).alias("u"),
-            )
-            return F.aggregate(F.slice(tokens, F.lit(2), rest), start, step, lambda state: state["t"])
-
-        return _bind(single, fold)
-
-    return lambda text: F.flatten(F.transform(F.regexp_extract_all(text, F.lit(f"(?U){PATTERN}"), F.lit(0)), encode))
-
-
-def merge_long(token: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The tokens of one very long match: the same merges, with the next one taken from a heap."""
+class PairTable:
+    """The token that two neighbouring tokens merge to, looked up for whole arrays of pairs."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = rank
+        self.keys = np.array([*sorted(pairs), NEVER << 32], np.int64)
+        self.merged = np.array([*(pairs[k] for k in self.keys[:-1].tolist()), NEVER], np.int64)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        # A place for each hash finds most pairs at once; the others are looked up in the sorted keys.
+        self.mask = (1 << 22) - 1
+        self.slot = np.full(self.mask + 1, -1, np.int32)
+        self.slot[self._hash(self.keys)] = np.arange(len(self.keys))
+
+    def _hash(self, pairs: np.ndarray) -> np.ndarray:
+        return ((pairs >> 32) * 40503 + (pairs & 0xFFFFFFFF) * 2654435761 >> 7) & self.mask
+
+    def union(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merged tokens, NEVER where there is none; a negative token is no token."""
+        pairs = np.where((left < 0) | (right < 0), -1, left << 32 | right)
+        at = self.slot[self._hash(pairs)]
+        found = np.where((at >= 0) & (self.keys[at] == pairs), self.merged[at], NEVER)
+        other = (at >= 0) & (self.keys[at] != pairs) & (pairs >= 0)
+        if other.any():  # another pair has the same hash
+            place = np.searchsorted(self.keys, pairs[other])
+            found[other] = np.where(self.keys[place] == pairs[other], self.merged[place], NEVER)
+        return found
+
+    def merge(self, matches: list[bytes]) -> list[list[int]]:
+        """The tokens of each match; an array row is as wide as the longest one."""
+        sizes = np.array([len(m) for m in matches])
+        width = int(sizes.max())
+        codes = np.frombuffer(b"".join([m.ljust(width, b"\0") for m in matches]), np.uint8).reshape(-1, width)
+        tokens = np.where(np.arange(width) < sizes[:, None], self.single[codes], -1)
+        done = np.full_like(tokens, -1)
+        rows = np.arange(len(matches))
+        unions = self.union(tokens[:, :-1], tokens[:, 1:])
+        while len(rows):
+            width = tokens.shape[1]
+            at = unions.argmin(1) if width > 1 else np.zeros(len(rows), int)
+            low = unions[np.arange(len(rows)), at] if width > 1 else np.full(len(rows), NEVER)
+            more = low < NEVER
+            done[rows[~more], :width] = tokens[~more]
+            rows, tokens, unions, at, low = rows[more], tokens[more], unions[more], at[more], low[more]
+            if not len(rows):
+                break
+            each = np.arange(len(rows))
+            tokens[each, at] = low
+            kept = np.arange(width - 1)
+            tokens = np.take_along_axis(tokens, kept + (kept > at[:, None]), 1)
+            unions = np.take_along_axis(unions, kept[:-1] + (kept[:-1] >= at[:, None]), 1)
+            before, after = at > 0, at < width - 2
+            i, j = each[before], at[before]
+            unions[i, j - 1] = self.union(tokens[i, j - 1], tokens[i, j])
+            i, j = each[after], at[after]
+            unions[i, j] = self.union(tokens[i, j], tokens[i, j + 1])
+        ends = (done >= 0).sum(1).tolist()
+        return [row[:end] for row, end in zip(done.tolist(), ends, strict=True)]
+
+
+def merged_long(token: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The tokens of one long match: the same merges, with the next one taken from a heap."""
     ends = list(range(1, len(token) + 1))  # a piece starts at i and ends at ends[i]; 0 once it is merged away
     before = list(range(-1, len(token) - 1))
     heap: list[tuple[int, int, int]] = []
@@ -146,7 +125,7 @@ def merge_long(token: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 def encode_and_decode(
-    docs: DataFrame, ranks: dict[bytes, int], most_words: int = 300_000, long_word: int = 2000
+    docs: DataFrame, ranks: dict[bytes, int], most_words: int = 300_000, long_word: int = 48
 ) -> DataFrame:
     """Encode every whole text and decode the tokens again, one row per input row.
 
@@ -154,92 +133,77 @@ def encode_and_decode(
     by spaces; decoded_sha256, the digest of the decoded bytes.  A null text
     counts as empty.
 
-    A task sends each distinct word once, as a row of its own ahead of the first
-    document that has it, and forgets its words when a document starts with
-    `most_words` or more of them known.  The fold copies a word at each merge, so
-    that its time grows with the square of the length; matches of more than
-    `long_word` characters are merged with a heap instead.
+    A task forgets its words when `most_words` or more of them are known.
+    Matches of more than `long_word` bytes are merged with a heap, one by one.
     """
     split = regex.compile(PATTERN)
-    bytes_of = [b""] * (max(ranks.values(), default=0) + 1)
-    for token, rank in ranks.items():
-        bytes_of[rank] = token
 
     def parts(text: str) -> list[str]:
         """Pieces that encode alike on their own: words with the space before them."""
         if "  " in text or text.endswith(" "):
             return split.findall(text)
         head, *others = text.split(" ")
-        pieces = [head, *[" " + w for w in others]]
-        if max(map(len, pieces)) > long_word:
-            return split.findall(text)
-        return pieces
-
-    fields = pa.schema([("doc_id", pa.int64()), ("number", pa.int32()), ("word", pa.string()),
-                        ("long_word", pa.string()), ("codes", pa.binary())])
-
-    def record(rows: list[tuple]) -> pa.RecordBatch:
-        columns = zip(*rows, strict=True)
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields, strict=True)], schema=fields)
+        return [head, *[" " + w for w in others]]
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = PairTable(ranks)
+        size = max(ranks.values()) + 1
+        written, bytes_of = [b" %d" % i for i in range(size)], [b""] * size
+        for token, rank in ranks.items():
+            bytes_of[rank] = token
+        ids_of: dict[str, bytes] = {}  # of a word: its decimal ids, each after a space
+        raw_of: dict[str, bytes] = {}  # and the bytes that they decode to
+
+        def keep(match: str, ids: list[int]) -> None:
+            ids_of[match] = b"".join([written[i] for i in ids])
+            raw_of[match] = b"".join([bytes_of[i] for i in ids])
+
+        def learn(words: set[str]) -> None:
+            mixed = {w: tuple(split.findall(w)) for w in words if not (w[:1] == " " and w.isascii() and w[1:].isalpha())}
+            short: dict[int, list[str]] = {}
+            for match in words.difference(mixed).union(*mixed.values()).difference(ids_of):
+                raw = match.encode()
+                if raw in ranks:
+                    keep(match, [ranks[raw]])
+                elif len(raw) > long_word:
+                    keep(match, merged_long(raw, ranks))
+                else:
+                    short.setdefault(len(raw) // 4, []).append(match)
+            for alike in short.values():
+                for at in range(0, len(alike), 5000):
+                    some = alike[at : at + 5000]
+                    for match, ids in zip(some, table.merge([m.encode() for m in some]), strict=True):
+                        keep(match, ids)
+            for word, matches in mixed.items():
+                ids_of[word] = b"".join([ids_of[m] for m in matches])
+                raw_of[word] = b"".join([raw_of[m] for m in matches])
+
+        def encoded(held: list[tuple[int, list[str]]]) -> pa.RecordBatch:
+            if len(ids_of) >= most_words:
+                ids_of.clear()
+                raw_of.clear()
+            learn(set().union(*(own for _, own in held)).difference(ids_of))
+            out = []
+            for doc_id, own in held:
+                ids = b"".join(map(ids_of.__getitem__, own))
+                raw = b"".join(map(raw_of.__getitem__, own))
+                out.append((doc_id, ids.count(b" "), hashlib.sha256(ids[1:]).hexdigest(), hashlib.sha256(raw).hexdigest()))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(
+                    zip(*out, strict=True), (pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True)],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of new words, each followed by the documents made of the words so far."""
-        number: dict[str, int] = {}
         for batch in batches:
-            rows: list[tuple] = []
-            size = 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                if len(number) >= most_words:
-                    number = {}
-                own = []
-                for part in parts(text.as_py()):
-                    at = number.get(part)
-                    if at is None:
-                        at = number[part] = len(number)
-                        folded = len(part) <= long_word
-                        rows.append((None, at, part if folded else None, None if folded else part, None))
-                        size += len(part)
-                    own.append(at)
-                rows.append((doc_id.as_py(), None, None, None, np.array(own, np.int32).tobytes()))
-                size += 4 * len(own)
-                if len(rows) >= 10_000 or size >= 4_000_000:
-                    yield record(rows)
-                    rows, size = [], 0
-            if rows:
-                yield record(rows)
-
-    def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Documents put together from the words before them; word 0 starts a new list of words."""
-        numbers: list[bytes] = []
-        raw: list[bytes] = []
-        lengths: list[int] = []
-        for batch in batches:
-            out = []
-            for doc_id, number, long, codes, tokens in zip(*(batch[c].to_pylist() for c in (
-                    "doc_id", "number", "long_word", "codes", "tokens")), strict=True):
-                if number is not None:
-                    if number == 0:
-                        numbers, raw, lengths = [], [], []
-                    if long is not None:
-                        tokens = merge_long(long.encode(), ranks)
-                    numbers.append(b" ".join(map(b"%d".__mod__, tokens)))
-                    raw.append(b"".join(map(bytes_of.__getitem__, tokens)))
-                    lengths.append(len(tokens))
-                    continue
-                own = np.frombuffer(codes, np.int32).tolist()
-                written = b" ".join(filter(None, map(numbers.__getitem__, own)))
-                out.append((doc_id, sum(map(lengths.__getitem__, own)), hashlib.sha256(written).hexdigest(),
-                            hashlib.sha256(b"".join(map(raw.__getitem__, own))).hexdigest()))
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(
-                        zip(*out, strict=True), (pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True)],
-                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    words = docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
-        coded, "doc_id long, number int, word string, long_word string, codes binary"
-    )
-    tokens = F.when(F.col("word").isNotNull(), merged_tokens(ranks)(F.col("word")))
-    return words.select("doc_id", "number", "long_word", "codes", tokens.alias("tokens")).mapInArrow(
-        assembled, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+            held, count = [], 0
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                held.append((doc_id, parts(text.as_py())))
+                count += len(held[-1][1])
+                if count >= most_words:
+                    yield encoded(held)
+                    held, count = [], 0
+            if held:
+                yield encoded(held)
+
+    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
+        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )

@@ -195,6 +195,14 @@ def test_byte_pairs_equal_the_tokenizer_library(spark):
         assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
 
 
+def test_words_merged_side_by_side_equal_single_ones():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = byte_pairs.read_ranks(file)
+    draw = random.Random(7)
+    words = ["".join(draw.choices("etaoinshré ", k=draw.randint(1, 40))).encode() for _ in range(3000)]
+    assert byte_pairs.PairTable(ranks).merge(words) == [byte_pairs.merged_long(w, ranks) for w in words]
+
+
 def test_packing_is_gapless_and_tight(spark):
     draw = random.Random(6)
     texts = [None, "", *(" ".join(draw.choices(["stone", "river,", "Don't", "12", "é"], k=draw.randint(1, 90))) for _ in range(300))]
