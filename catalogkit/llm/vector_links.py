@@ -32,6 +32,8 @@ WIDEST = 8  # a beam of more than one in so many vectors costs more than compari
 PARTS = 64  # over which the copies of one vector are dealt
 SHARDS = 6  # at least, for small tables to use several cores
 SHARD_VALUES = 3_200_000  # components in a shard, about: 50,000 vectors of 64
+SEARCHES = 24  # tasks at least, for small tables to use several cores
+BLOCKS = 16  # of queries at most that share one copy of a shard's graph
 
 
 def _spread_links(vectors: np.ndarray, of: np.ndarray, found: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
@@ -275,12 +277,14 @@ def link_vectors(
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ids, q_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.q_ids, np.int64)
-                copies = np.frombuffer(row.copies, np.int64)
-                exact = np.frombuffer(row.exact).reshape(len(ids), -1)
+                if row.block < 0:  # a graph comes ahead of the queries that are searched for in it
+                    ids, copies = np.frombuffer(row.ids, np.int64), np.frombuffer(row.copies, np.int64)
+                    exact = np.frombuffer(row.exact).reshape(len(ids), -1)
+                    layers = [np.frombuffer(x, np.int32).reshape(-1, 2 * LINKS) for x in row.layers]
+                    world = SmallWorld(exact.astype(np.float32), layers)
+                    continue
+                q_ids = np.frombuffer(row.q_ids, np.int64)
                 queries = np.frombuffer(row.q).reshape(len(q_ids), -1)
-                layers = [np.frombuffer(x, np.int32).reshape(-1, 2 * LINKS) for x in row.layers]
-                world = SmallWorld(exact.astype(np.float32), layers)
                 counts, forest = np.zeros(len(q_ids), np.int64), np.zeros((0, 2), np.int64)
                 pairs = []
                 for q, near in world.within(queries.astype(np.float32), least - 1e-5, recall):
@@ -305,8 +309,16 @@ def link_vectors(
         .groupBy("block").applyInPandas(packed, "block int, q_ids binary, q binary")
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     )
+    # A graph is sent once for many blocks of queries, not once for each.
+    groups = min(blocks, max(-(-SEARCHES // shards), -(-blocks // BLOCKS)))
+    worlds = stored(graphs, "graphs").select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.lit(-1).alias("block")
+    )
+    searches = worlds.unionByName(
+        queries.withColumn("group", F.pmod("block", F.lit(groups))), allowMissingColumns=True
+    )
     met = stored(
-        stored(graphs, "graphs").join(queries, "shard").repartition(shards * blocks, "shard", "block")
+        searches.repartition(4 * shards * groups, "shard", "group").sortWithinPartitions("shard", "group", "block")
         .mapInPandas(search, "src long, dst long, n long"),
         "vector-links",
     )

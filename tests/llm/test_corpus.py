@@ -161,3 +161,18 @@ def test_empty_tables_give_empty_results(spark):
     assert repeated_passages.remove_repeats(docs).count() == 0
     assert shingle_join.group_near_duplicates(docs).count() == 0
     assert vector_links.link_vectors(vectors).count() == 0
+
+
+def test_a_graph_is_sent_once_for_many_blocks_of_queries(spark, monkeypatch):
+    plans = {}
+
+    def kept(df, label, store=vector_links.stored):
+        plans[label] = df
+        return store(df, label)
+
+    monkeypatch.setattr(vector_links, "stored", kept)
+    v = np.random.default_rng(6).normal(size=(640, 8))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    assert vector_links.link_vectors(table, shards=24, block=20).count() == 640
+    plan = plans["vector-links"]._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [shard" in plan and ", 192" in plan  # 32 blocks share two copies of 24 graphs
