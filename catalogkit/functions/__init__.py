@@ -1 +1,8 @@
 """Column-level helpers shared by the operators: comparisons, patterns, time and ratings."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions run in tasks are sent with their code, so that workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
