@@ -14,12 +14,16 @@ execution's skew-join splitting rather than on broadcasting either side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogkit.sources.tables import work_root
 
 DAMPING = 0.85
+#: Products whose edges are kept in one partition.
+PART = 50_000
 
 
 def link_rows(products: DataFrame) -> DataFrame:
@@ -256,33 +260,50 @@ def pagerank(
     raise RuntimeError("page rank did not converge")
 
 
+class _Placed:
+    """Tables about products, cached in equal partitions by asin, so that joining two of them shuffles neither."""
+
+    def __init__(self, products: DataFrame):
+        most = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.parts = max(1, min(most, -(-products.count() // PART)))
+        self.kept: list[DataFrame] = []
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.parts, "asin")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        self.kept.append(rows.persist())
+        return rows
+
+    def close(self) -> None:
+        for rows in self.kept:
+            rows.unpersist()
+        self.kept.clear()
+
+
 def hop_distances(products: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:
     """asin, distance: least number of directed hops from `source` to each product it reaches.
 
-    Breadth-first: each round joins the newest frontier to the edges and drops
-    products already reached.  A source that is not a catalog product gives no
-    rows.
+    Breadth-first: each round follows the edges of the newest frontier and drops
+    products already reached.  The edges stay where they are: a round shuffles
+    only products.  A source that is not a catalog product gives no rows.
     """
-    e = _cut(graph_edges(products))
-    reached = _cut(
-        products.where(F.col("asin") == F.lit(source)).select(
-            "asin", F.lit(0).cast("int").alias("distance")
-        )
-    )
-    frontier = reached
-    depth = 0
-    while not frontier.isEmpty():
-        depth += 1
-        if max_rounds is not None and depth > max_rounds:
-            break
-        nxt = (
-            frontier.select(F.col("asin").alias("src"))
-            .join(e, "src")
-            .select(F.col("dst").alias("asin"))
-            .distinct()
+    placed = _Placed(products)
+    edges = placed.dealt(graph_edges(products).withColumnRenamed("src", "asin"))
+    targets = placed.keep(edges.groupBy("asin").agg(F.collect_list("dst").alias("targets")))
+    found = [
+        _cut(products.where(F.col("asin") == F.lit(source)).select("asin", F.lit(0).cast("int").alias("distance")))
+    ]
+    frontier = reached = placed.keep(placed.dealt(found[0]))
+    # Counting fills the cache, which tells the join where the frontier lies.
+    while frontier.count() and (max_rounds is None or len(found) <= max_rounds):
+        linked = frontier.join(targets, "asin").select(F.explode("targets").alias("asin"))
+        found.append(_cut(
+            placed.dealt(linked).distinct()
             .join(reached, "asin", "left_anti")
-            .select("asin", F.lit(depth).cast("int").alias("distance"))
-        )
-        frontier = _cut(nxt)
-        reached = _cut(reached.unionByName(frontier))
-    return reached
+            .select("asin", F.lit(len(found)).cast("int").alias("distance"))
+        ))
+        frontier = placed.keep(placed.dealt(found[-1]))
+        reached = reached.unionByName(frontier)
+    placed.close()
+    return reduce(DataFrame.unionByName, found)

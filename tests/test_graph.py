@@ -2,6 +2,7 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from catalogkit.operators import graph as G
 from catalogkit.plans import graph as J
@@ -101,3 +102,23 @@ def test_distances_match_bfs_from_each_kind_of_source(spark):
                         queue.append(y)
         got = {r.asin: r.distance for r in J.similar_distances_job(spark, root, source).collect()}
         assert got == want
+
+
+def test_placed_tables_are_joined_where_they_are(spark, monkeypatch):
+    """Made-up products in a chain with a way back; more of them than a partition takes."""
+    monkeypatch.setattr(G, "PART", 10)
+    chain = [(f"P{i:02}", [f"P{i + 1:02}", f"P{i // 2:02}", "GONE"]) for i in range(30)]
+    products = spark.createDataFrame(chain, "asin string, similar_asins array<string>")
+    placed = G._Placed(products)
+    a, b = (placed.keep(placed.dealt(products.select("asin", F.lit(n).alias(n)))) for n in "ab")
+    assert a.count() == b.count() == 30
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = a.join(b, "asin")
+        assert "ENSURE_REQUIREMENTS" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 30 and placed.parts == 3
+        assert {tuple(r) for r in G.hop_distances(products, "P00").collect()} == {(f"P{i:02}", i) for i in range(30)}
+        assert G.hop_distances(products, "P00", max_rounds=2).count() == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        placed.close()
