@@ -143,6 +143,22 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     )
 
 
+def with_hubs(tokens: DataFrame) -> DataFrame:
+    """(node, hub): each document of a shingle with the one that has the fewest shingles to itself before it.
+
+    A window needs one shuffle, where joining the hubs to the shingles would need two.
+    """
+    first = F.min(F.struct("alone", "node")).over(Window.partitionBy("token"))
+    return tokens.select("node", first["node"].alias("hub")).where("node != hub")
+
+
+def of_several_groups(placed: DataFrame) -> DataFrame:
+    """The rows of `placed` whose shingle lies in more than one group, found in one shuffle."""
+    holders = Window.partitionBy("token")
+    several = F.min("group").over(holders) != F.max("group").over(holders)
+    return placed.withColumn("_several", several).where("_several").drop("_several")
+
+
 def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of `percent` or more.
 
@@ -191,13 +207,12 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
         ),
         "shared-shingles",
     )
-    centres = tokens.groupBy("token").agg(F.min_by("node", F.struct("alone", "node")).alias("hub"))
 
     # Each document meets the hub that it shares the most shingles with.
     whole = nodes.select("node", "n_shingles", "matches", "bitmap")
     hub = whole.toDF("hub", "_n", "_m", "_b")
     hubs = stored(
-        tokens.join(centres, "token").where("node != hub")
+        with_hubs(tokens)
         .groupBy("node", "hub").agg(F.count("*").alias("common"))
         .join(whole, "node").join(hub, "hub")
         .where(
@@ -216,8 +231,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90) ->
     placed = tokens.join(stars.select(F.col("a").alias("node"), F.col("b").alias("_s")), "node", "left").withColumn(
         "group", F.coalesce("_s", "node")
     )
-    mixed = placed.groupBy("token").agg(F.min("group").alias("_1"), F.max("group").alias("_2")).where("_1 != _2")
-    open_tokens = placed.join(mixed, "token", "left_semi").join(whole.drop("matches"), "node")
+    open_tokens = of_several_groups(placed).join(whole.drop("matches"), "node")
     a, b = open_tokens.alias("a"), open_tokens.alias("b")
     pairs = (
         a.join(

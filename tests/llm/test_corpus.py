@@ -176,3 +176,16 @@ def test_a_graph_is_sent_once_for_many_blocks_of_queries(spark, monkeypatch):
     assert vector_links.link_vectors(table, shards=24, block=20).count() == 640
     plan = plans["vector-links"]._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [shard" in plan and ", 192" in plan  # 32 blocks share two copies of 24 graphs
+
+
+def test_shingles_are_shuffled_once_to_find_hubs_and_groups(spark):
+    """Made-up shingles 1 to 3; the document with the least `alone` is the hub."""
+    rows = [(1, 10, 2, 5), (1, 11, 0, 5), (1, 12, 0, 6), (2, 10, 1, 5), (2, 11, 1, 5), (3, 12, 0, 6)]
+    tokens = spark.createDataFrame(rows, "token long, node long, alone int, group long")
+    hubs = shingle_join.with_hubs(tokens)
+    several = shingle_join.of_several_groups(tokens)
+    assert sorted(map(tuple, hubs.collect())) == [(10, 11), (11, 10), (12, 11)]
+    assert sorted(r.node for r in several.collect()) == [10, 11, 12]
+    for found in (hubs, several):
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert "Join" not in plan
